@@ -1,0 +1,8 @@
+with scan as (
+    select
+        release_group, worldwide_gross, domestic_gross, foreign_gross, source_file,
+        split_part(split_part(source_file, 'release_year=', 2), '/', 1) as release_year,
+        strptime(split_part(split_part(source_file, 'scraped_date=', 2), '/', 1), '%Y-%m-%d') as scraped_date
+    from box_office_snapshots
+)
+select * from scan

@@ -1,0 +1,10 @@
+with scan as (
+    select
+        release_group, worldwide_gross, domestic_gross, foreign_gross, source_file,
+        split_part(split_part(source_file, 'release_year=', 2), '/', 1) as release_year,
+        strptime(split_part(split_part(source_file, 'scraped_date=', 2), '/', 1), '%Y-%m-%d') as scraped_date
+    from box_office_snapshots
+)
+select source_file, any_value(release_year) as release_year, cast(any_value(scraped_date) as date) as scraped_date,
+    count(*) as lines, count(distinct release_group) as titles
+from scan group by source_file

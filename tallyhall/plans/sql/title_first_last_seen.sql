@@ -1,0 +1,11 @@
+with scan as (
+    select
+        release_group, worldwide_gross, domestic_gross, foreign_gross, source_file,
+        split_part(split_part(source_file, 'release_year=', 2), '/', 1) as release_year,
+        strptime(split_part(split_part(source_file, 'scraped_date=', 2), '/', 1), '%Y-%m-%d') as scraped_date
+    from box_office_snapshots
+)
+select release_group as title, release_year, cast(min(scraped_date) as date) as first_seen,
+    cast(max(scraped_date) as date) as last_seen, count(*) as lines
+from scan where release_group is not null
+group by release_group, release_year

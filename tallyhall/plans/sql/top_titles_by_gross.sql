@@ -1,0 +1,42 @@
+with scan as (
+    select
+        release_group, worldwide_gross, domestic_gross, foreign_gross, source_file,
+        split_part(split_part(source_file, 'release_year=', 2), '/', 1) as release_year,
+        strptime(split_part(split_part(source_file, 'scraped_date=', 2), '/', 1), '%Y-%m-%d') as scraped_date
+    from box_office_snapshots
+),
+clean as (
+    select
+        release_group as title,
+        coalesce(try_cast(case when regexp_full_match(replace(worldwide_gross[2:], ',', ''), '\s*[+-]?[0-9]+\s*') then replace(worldwide_gross[2:], ',', '') end as bigint), 0) as revenue,
+        coalesce(try_cast(case when regexp_full_match(replace(domestic_gross[2:], ',', ''), '\s*[+-]?[0-9]+\s*') then replace(domestic_gross[2:], ',', '') end as bigint), 0) as domestic_rev,
+        coalesce(try_cast(case when regexp_full_match(replace(foreign_gross[2:], ',', ''), '\s*[+-]?[0-9]+\s*') then replace(foreign_gross[2:], ',', '') end as bigint), 0) as foreign_rev,
+        scraped_date as loaded_date,
+        release_year as year_part
+    from scan
+),
+titled as (
+    select title, year_part as release_year, loaded_date, revenue, domestic_rev, foreign_rev
+    from clean where title is not null
+),
+last_day as (
+    select title, release_year, max(loaded_date) as last_date, count(distinct loaded_date) as scrape_days
+    from titled group by title, release_year
+),
+picked as (
+    select t.*, row_number() over (
+        partition by t.title, t.release_year order by t.revenue desc, t.domestic_rev desc, t.foreign_rev desc) as rn
+    from titled t join last_day l
+        on t.title = l.title and t.release_year = l.release_year and t.loaded_date = l.last_date
+),
+latest as (
+    select p.title, p.release_year, p.loaded_date, p.revenue, p.domestic_rev, p.foreign_rev, l.scrape_days
+    from picked p join last_day l on p.title = l.title and p.release_year = l.release_year
+    where p.rn = 1
+),
+ranked as (
+    select release_year, cast(row_number() over (partition by release_year order by revenue desc, title asc) as integer) as rank,
+        title, revenue
+    from latest
+)
+select * from ranked where rank <= 10
