@@ -254,11 +254,11 @@ def load_endpoint(
     decoded = decoded_fetches(payloads, chosen, spec, dict(spec.lake_columns))
     replace_partitions(lake_rows(decoded, spec), paths.table(spec), spec.keys)
     lake = read_lake_table(spark, paths.table(spec), spec.lake_schema)
-    counted = rows_per_partition(lake, spec.keys, only=chosen.select(*spec.keys))
-    keys_match = [counted[k].eqNullSafe(chosen[k]) for k in spec.keys]
-    loaded = counted.join(chosen, keys_match).select(
-        chosen["endpoint"], chosen["slice_key"], chosen["fetch_id"], counted["rows"].alias("rows_loaded")
+    counted = rows_per_partition(lake, spec.keys, only=chosen.select(*spec.keys)).select(
+        *[F.col(k).alias(f"_lake_{k}") for k in spec.keys], F.col("rows").alias("rows_loaded")
     )
+    keys_match = [F.col(f"_lake_{k}").eqNullSafe(F.col(k)) for k in spec.keys]
+    loaded = chosen.join(counted, keys_match).select("endpoint", "slice_key", "fetch_id", "rows_loaded")
     if progress_path:
         loaded.write.mode("overwrite").parquet(progress_path)
         loaded = spark.read.schema(LOAD_COUNT_SCHEMA).parquet(progress_path)

@@ -52,16 +52,20 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     envelope = F.from_json(
         F.col("payload"), _ENVELOPE, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt_record"}
     )
-    with_env = payloads.withColumn("_env", envelope)
+    first = F.from_json(F.get_json_object(F.col("payload"), "$.resultSets[0]"), _FIRST_SET, STRICT_JSON)
+    # The two parses are produced by a generator: later filters on the status cannot be
+    # pushed below it, so the optimizer never copies the parsing into each predicate.
+    parsed = payloads.select(
+        *payloads.columns, F.inline(F.array(F.struct(envelope.alias("_env"), first.alias("_first"))))
+    )
     is_object = (
         F.col("_env").isNotNull()
         & F.col("_env._corrupt_record").isNull()
         & F.ltrim(F.col("payload")).startswith("{")
     )
-    first = F.from_json(F.get_json_object(F.col("payload"), "$.resultSets[0]"), _FIRST_SET, STRICT_JSON)
-    staged = with_env.withColumn("_first", F.when(is_object, first)).withColumn("_is_object", is_object)
-    headers = F.col("_first.headers")
-    rows = F.col("_first.rowSet")
+    staged = parsed.withColumn("_is_object", is_object)
+    headers = F.when(F.col("_is_object"), F.col("_first.headers"))
+    rows = F.when(F.col("_is_object"), F.col("_first.rowSet"))
     aligned = F.forall(rows, lambda r: F.size(r) == F.size(headers))
     shaped = headers.isNotNull() & rows.isNotNull() & F.coalesce(aligned, F.lit(False))
     reason = (
