@@ -141,10 +141,12 @@ def fetch_catalog(payloads: DataFrame) -> DataFrame:
     """One row per distinct ``fetch_id``: the fetch's keys, status, reason, header list and row count.
 
     Rows stored twice under one ``fetch_id`` are copies, so the de-duplication shuffles
-    only these small columns, never the payload text.
+    only these small columns; the payload text is kept only for malformed fetches, which
+    are written aside for inspection.
     """
     c = classify_payloads(_slice_season_type(payloads)).select(
-        "fetch_id", "endpoint", "season", "season_type", "fetched_at", "http_status", "status", "reason", "headers", "n_rows"
+        "fetch_id", "endpoint", "season", "season_type", "fetched_at", "http_status", "status", "reason", "headers", "n_rows",
+        F.when(F.col("status") == MALFORMED, F.col("payload")).alias("bad_payload"),
     )
     return c.dropDuplicates(["fetch_id"])
 
@@ -219,11 +221,11 @@ class LakePaths:
 LOAD_COUNT_SCHEMA = "endpoint string, slice_key string, fetch_id bigint, rows_loaded bigint"
 
 
-def quarantine_fetches(payloads: DataFrame, path: str) -> None:
-    """Write every malformed fetch once, with its reason and payload text, replacing earlier output."""
-    c = classify_payloads(_slice_season_type(payloads)).where(F.col("status") == MALFORMED)
-    c.dropDuplicates(["fetch_id"]).select(
-        "fetch_id", "endpoint", "season", "season_type", "fetched_at", "http_status", "reason", "payload"
+def quarantine_fetches(catalog: DataFrame, path: str) -> None:
+    """Write every malformed fetch of a catalog once, with its reason and payload text, replacing earlier output."""
+    catalog.where(F.col("status") == MALFORMED).select(
+        "fetch_id", "endpoint", "season", "season_type", "fetched_at", "http_status", "reason",
+        F.col("bad_payload").alias("payload"),
     ).write.mode("overwrite").parquet(path)
 
 
@@ -283,9 +285,18 @@ def refresh_lake(
     specs = [endpoint(n) for n in endpoints]
     first, last = season_range(full_refresh, first_season, current_season)
     in_range = payloads.where(F.col("season").between(first, last))
-    if paths.quarantine:
-        quarantine_fetches(in_range, paths.quarantine)
     catalog = fetch_catalog(in_range.where(F.col("endpoint").isin([s.name for s in specs])))
+    staged = None
+    if paths.progress:
+        # The catalog is read by the quarantine and by every endpoint: write it once, which
+        # also cuts the lineage back to the payload parsing.
+        catalog_path = f"{paths.progress.rstrip('/')}/_catalog"
+        catalog.write.mode("overwrite").parquet(catalog_path)
+        catalog = spark.read.schema(catalog.schema).parquet(catalog_path)
+    else:
+        staged = catalog = catalog.persist()
+    if paths.quarantine:
+        quarantine_fetches(catalog, paths.quarantine)
     results = [load_endpoint(spark, in_range, s, paths, first, last, catalog) for s in specs]
     loaded = results[0]
     for r in results[1:]:
@@ -293,6 +304,10 @@ def refresh_lake(
     counts = loaded.select("endpoint", "slice_key", "rows_loaded")
     for row in endpoint_totals(counts, [s.name for s in specs]).collect():
         log.info("endpoint %s: %d rows loaded", row["endpoint"], row["total_rows_loaded"])
+    if staged is not None:
+        counts = counts.persist()
+        counts.count()
+        staged.unpersist()
     return counts
 
 

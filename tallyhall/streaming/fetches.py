@@ -68,15 +68,13 @@ def land_batch(
     spark = batch.sparkSession
     batch = batch.persist()
     try:
+        catalog = lake.fetch_catalog(batch).persist()
         if paths.quarantine:
-            bad = classify_payloads(lake._slice_season_type(batch)).where(F.col("status") == MALFORMED)
-            bad.dropDuplicates(["fetch_id"]).select(
-                "fetch_id", "endpoint", "season", "season_type", "fetched_at", "http_status", "reason", "payload"
-            ).write.mode("overwrite").parquet(f"{paths.quarantine.rstrip('/')}/batch={batch_id:012d}")
+            lake.quarantine_fetches(catalog, f"{paths.quarantine.rstrip('/')}/batch={batch_id:012d}")
         previous = latest_version(spark, landed_root, before=batch_id, schema=LANDED_SCHEMA)
         if previous is None:
             previous = spark.createDataFrame([], LANDED_SCHEMA)
-        candidates = lake.chosen_fetches(lake.fetch_catalog(batch), list(lake.ENDPOINTS), first, last)
+        candidates = lake.chosen_fetches(catalog, list(lake.ENDPOINTS), first, last)
         old = previous.select(
             "slice_key", F.struct("fetched_at", "fetch_id").alias("_old")
         )
@@ -108,6 +106,7 @@ def land_batch(
             merged = merged.join(part.select("slice_key"), "slice_key", "left_anti").unionByName(part)
         write_version(merged.select(*[c.split()[0] for c in LANDED_SCHEMA.split(", ")]), landed_root, batch_id)
         newer.unpersist()
+        catalog.unpersist()
     finally:
         batch.unpersist()
 
