@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from tallyhall.functions.seasons import slice_key
 from tallyhall.sources.lake import path_exists, read_lake_table, replace_partitions, rows_per_partition
+from tallyhall.sources.requests import season_requests
 from tallyhall.sources.payloads import EMPTY, MALFORMED, USABLE, classify_payloads, decode_first_result_set
 from tallyhall.sources.tables import TableFolder
 
@@ -123,6 +124,12 @@ def endpoint(name: str) -> Endpoint:
     return ENDPOINTS[name]
 
 
+def endpoint_requests(spark: SparkSession, names: Sequence[str], first: int, last: int) -> DataFrame:
+    """API requests for known endpoints over a season range; an unknown name is a ``ValueError``."""
+    specs = [endpoint(n) for n in names]
+    return season_requests(spark, {s.name: "season_type" in s.keys for s in specs}, first, last)
+
+
 def season_range(full_refresh: bool = False, first: int = FIRST_SEASON, current: int = CURRENT_SEASON) -> tuple[int, int]:
     """Every season from ``first`` for a full refresh, otherwise the current season only."""
     return (first, current) if full_refresh else (current, current)
