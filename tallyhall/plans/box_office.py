@@ -109,12 +109,18 @@ def overrides_applied(clean: DataFrame, typed_manual: DataFrame, excluded: DataF
 
 
 def enrich_report(
-    base: DataFrame, draft: DataFrame, ratings: DataFrame, movie_rules: DataFrame, round_rules: DataFrame
+    base: DataFrame,
+    draft: DataFrame,
+    ratings: DataFrame,
+    movie_rules: DataFrame,
+    round_rules: DataFrame,
+    with_rule: bool = False,
 ) -> DataFrame:
     """Attach draft pick, rating and multiplier by exact-text left joins; nothing is deduplicated.
 
     The multiplier is the title's rule, else the round's rule, else 1.0: an unreadable
-    rule multiplier (NULL) falls through, a 0 does not.
+    rule multiplier (NULL) falls through, a 0 does not. ``with_rule`` adds
+    ``multiplier_rule`` ('movie', 'round' or 'default'), the rule that set it.
     """
     d = draft.select(
         F.col("movie").alias("_d_movie"), F.col("round").alias("round_drafted"), "overall_pick", "name"
@@ -129,6 +135,8 @@ def enrich_report(
         .join(rr, F.col("round_drafted") == F.col("_rr_round"), "left")
     )
     multiplier = F.coalesce(F.col("_m_mult"), F.col("_rr_mult"), F.lit(1.0).cast("float"))
+    rule = F.when(F.col("_m_mult").isNotNull(), "movie").when(F.col("_rr_mult").isNotNull(), "round").otherwise("default")
+    extra = [rule.alias("multiplier_rule")] if with_rule else []
     return joined.select(
         "title",
         "revenue",
@@ -141,6 +149,7 @@ def enrich_report(
         "name",
         "rated",
         "genres",
+        *extra,
     )
 
 
@@ -189,12 +198,12 @@ def apply_overrides(spark: SparkSession, root: str, year: str = REPORT_YEAR) ->
     return overrides_applied(clean, type_manual_adds(t.manual_adds()), exclusions(t.rules()), year)
 
 
-def draft_report(spark: SparkSession, root: str, year: str = REPORT_YEAR) -> DataFrame:
-    """The league's eleven-column report for one release year."""
+def draft_report(spark: SparkSession, root: str, year: str = REPORT_YEAR, with_rule: bool = False) -> DataFrame:
+    """The league's eleven-column report for one release year (plus the multiplier's rule on request)."""
     t = TableFolder(spark, root)
     rules = t.rules()
     base = apply_overrides(spark, root, year)
-    return enrich_report(base, t.draft(), t.ratings(), movie_multipliers(rules), round_multipliers(rules))
+    return enrich_report(base, t.draft(), t.ratings(), movie_multipliers(rules), round_multipliers(rules), with_rule)
 
 
 def report_row_count(spark: SparkSession, root: str, year: str = REPORT_YEAR) -> DataFrame:

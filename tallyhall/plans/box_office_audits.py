@@ -6,10 +6,11 @@ parsing rules as the report, so that an audit and the report never disagree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions import money_outcome, parse_date_text, parse_float_text, parse_int_text
+from tallyhall.plans import box_office as bo
 from tallyhall.sources.tables import MONEY_COLUMNS, SNAPSHOT_SCHEMA, TableFolder
 
 RULE_TYPES = ["exclusion", "movie", "round"]
@@ -100,3 +101,16 @@ def title_match_audit(spark: SparkSession, root: str) -> DataFrame:
     return unmatched.join(folded, fold(unmatched["value"]) == folded["folded"], "left").select(
         "source", "value", "folded_match"
     )
+
+
+def title_alias_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Scraped spellings of one title within a release year that differ only in case or surrounding spaces.
+
+    One row per spelling, with its lines and the number of spellings sharing its folded form.
+    """
+    lines = bo.scan_snapshots(spark, root).where(F.col("release_group").isNotNull())
+    spellings = lines.groupBy("release_year", F.col("release_group").alias("title")).agg(F.count(F.lit(1)).alias("lines"))
+    folded = spellings.withColumn("folded_title", F.lower(F.regexp_replace("title", r"^\s+|\s+$", "")))
+    w = Window.partitionBy("release_year", "folded_title")
+    counted = folded.withColumn("spellings", F.count(F.lit(1)).over(w))
+    return counted.where(F.col("spellings") >= 2).select("release_year", "folded_title", "title", "lines", "spellings")

@@ -261,3 +261,26 @@ def repeated_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     return repeated(keys, ["source", "key_value"])
+
+
+def report_points_per_title(spark: SparkSession, root: str, year: str = bo.REPORT_YEAR) -> DataFrame:
+    """Each drafted title's latest gross times its multiplier: the points the standings add up.
+
+    The latest row of a (drafter, title) is chosen as in the standings; ``multiplier_rule``
+    says whether a title rule, a round rule or the default 1.0 set the multiplier.
+    """
+    report = bo.draft_report(spark, root, year, with_rule=True).where(F.col("name").isNotNull())
+    best = max_row(
+        ["name", "title"], report, ["loaded_date", "revenue", "multiplier", "round_drafted", "multiplier_rule"], "latest"
+    )
+    value = F.col("latest.revenue").cast("bigint")
+    return best.select(
+        "name",
+        "title",
+        F.col("latest.round_drafted").alias("round_drafted"),
+        F.col("latest.loaded_date").alias("loaded_date"),
+        value.alias("revenue"),
+        F.col("latest.multiplier").alias("multiplier"),
+        F.col("latest.multiplier_rule").alias("multiplier_rule"),
+        (F.coalesce(value, F.lit(0)).cast("double") * F.col("latest.multiplier").cast("double")).alias("points"),
+    )

@@ -385,3 +385,30 @@ def rows_per_slice(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def slice_coverage(spark: SparkSession, root: str, first: int = FIRST_SEASON, last: int = CURRENT_SEASON) -> DataFrame:
+    """Every slice of the full refresh range: its fetches by status, its lake rows, and what a refresh does.
+
+    ``action`` is 'replace' when a usable fetch exists, 'keep' when the lake has rows but
+    no usable fetch, and 'missing' when there is neither.
+    """
+    t = TableFolder(spark, root)
+    requests = endpoint_requests(spark, list(ENDPOINTS), first, last).select(
+        "endpoint", "season", "season_type", slice_key("endpoint", "season", "season_type").alias("slice_key")
+    )
+    catalog = fetch_catalog(t.payloads()).where(F.col("season").between(first, last))
+    by_status = catalog.groupBy("endpoint", "season", "season_type").agg(
+        *[F.count(F.when(F.col("status") == s, 1)).alias(f"{s}_fetches") for s in (USABLE, EMPTY, MALFORMED)]
+    )
+    lake_rows = rows_per_slice(spark, root).select("slice_key", F.col("rows").alias("lake_rows"))
+    keys = ["endpoint", "season", "season_type"]
+    joined = requests.join(
+        by_status, [requests[k].eqNullSafe(by_status[k]) for k in keys], "left"
+    ).select(requests["*"], *[F.coalesce(by_status[f"{s}_fetches"], F.lit(0)).alias(f"{s}_fetches") for s in (USABLE, EMPTY, MALFORMED)])
+    out = joined.join(lake_rows, "slice_key", "left").withColumn("lake_rows", F.coalesce("lake_rows", F.lit(0)).cast("bigint"))
+    action = F.when(F.col("usable_fetches") > 0, "replace").when(F.col("lake_rows") > 0, "keep").otherwise("missing")
+    return out.select(
+        "endpoint", "season", "season_type", "slice_key", "usable_fetches", "empty_fetches", "malformed_fetches",
+        "lake_rows", action.alias("action"),
+    )

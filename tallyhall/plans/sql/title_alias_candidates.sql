@@ -1,0 +1,16 @@
+with scan as (
+    select
+        release_group, worldwide_gross, domestic_gross, foreign_gross, source_file,
+        split_part(split_part(source_file, 'release_year=', 2), '/', 1) as release_year,
+        strptime(split_part(split_part(source_file, 'scraped_date=', 2), '/', 1), '%Y-%m-%d') as scraped_date
+    from box_office_snapshots
+),
+spellings as (
+    select release_year, release_group as title, count(*) as lines
+    from scan where release_group is not null group by release_year, release_group
+),
+folded as (
+    select *, lower(regexp_replace(title, '^\s+|\s+$', '', 'g')) as folded_title from spellings
+),
+counted as (select *, count(*) over (partition by release_year, folded_title) as spellings from folded)
+select release_year, folded_title, title, lines, spellings from counted where spellings >= 2
