@@ -27,7 +27,14 @@ from pyspark.sql import types as T
 from tallyhall.functions.seasons import slice_key
 from tallyhall.sources.lake import path_exists, read_lake_table, replace_partitions, rows_per_partition
 from tallyhall.sources.requests import season_requests
-from tallyhall.sources.payloads import EMPTY, MALFORMED, USABLE, classify_payloads, decode_first_result_set
+from tallyhall.sources.payloads import (
+    EMPTY,
+    MALFORMED,
+    USABLE,
+    classify_payloads,
+    decode_first_result_set,
+    one_copy_per_fetch,
+)
 from tallyhall.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
@@ -184,18 +191,16 @@ def decoded_fetches(payloads: DataFrame, fetch_ids: DataFrame, spec: Endpoint, c
     ``fetch_ids`` is broadcast: it is either the chosen fetches (one per slice) or a
     catalog subset whose size the caller bounds.
     """
-    picked = payloads.where(F.col("endpoint") == spec.name).join(
-        F.broadcast(fetch_ids.select("fetch_id").distinct()), "fetch_id", "left_semi"
-    )
-    one_copy = picked.dropDuplicates(["fetch_id"])
-    classified = classify_payloads(_slice_season_type(one_copy)).where(F.col("status") == USABLE)
+    mine = one_copy_per_fetch(payloads.where(F.col("endpoint") == spec.name))
+    picked = mine.join(F.broadcast(fetch_ids.select("fetch_id").distinct()), "fetch_id", "left_semi")
+    classified = classify_payloads(_slice_season_type(picked)).where(F.col("status") == USABLE)
     return decode_first_result_set(classified, columns, ["fetch_id", *spec.keys])
 
 
 def usable_rows(payloads: DataFrame, spec: Endpoint) -> DataFrame:
     """Decoded rows of every usable fetch of one endpoint (not only the latest), with ``fetch_id``."""
-    mine = _slice_season_type(payloads.where(F.col("endpoint") == spec.name))
-    classified = classify_payloads(mine).where(F.col("status") == USABLE).dropDuplicates(["fetch_id"])
+    mine = _slice_season_type(one_copy_per_fetch(payloads.where(F.col("endpoint") == spec.name)))
+    classified = classify_payloads(mine).where(F.col("status") == USABLE)
     return decode_first_result_set(classified, spec.payload_schema, ["fetch_id", *spec.keys])
 
 

@@ -32,11 +32,12 @@ def read_grid(spark: SparkSession, path: str) -> DataFrame:
     return df.select([F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
 
 
-def write_grid(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_grid(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the grid at ``path`` with a header row and every row of ``df`` as text.
 
-    A published worksheet is one grid, so by default the rows are gathered into one
-    file; pass ``single_file=False`` for a grid too large for one writer.
+    Each writing task produces one part file with its own header row, which
+    ``read_grid`` skips, so a grid of any size is written in parallel. ``single_file``
+    gathers a small grid (a sheet to hand to a person) into one file and one task.
     """
     out = df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
     if single_file:

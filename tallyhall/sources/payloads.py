@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,3 +111,30 @@ def decode_first_result_set(fetches: DataFrame, columns: Mapping[str, T.DataType
         text = F.when(pos > 0, F.try_element_at(F.col("_row"), pos))
         cells.append(typed_cell(text, data_type).alias(name))
     return exploded.select(*keep, *cells)
+
+
+def one_copy_per_fetch(payloads: DataFrame) -> DataFrame:
+    """One stored row per ``fetch_id``, for tables whose rows equal in ``fetch_id`` are copies.
+
+    When the rows come straight from files, each row's position (file and row index) is
+    known: only the positions of the extra copies are found (an aggregate over ids and
+    positions, no payload text) and removed by an anti join, which Spark broadcasts when
+    that list is small and shuffles otherwise. Other inputs fall back to a shuffle of
+    whole rows by ``fetch_id``.
+    """
+    try:
+        tagged = payloads.withColumn("_copy_file", F.col("_metadata.file_path")).withColumn(
+            "_copy_row", F.col("_metadata.row_index")
+        )
+    except AnalysisException:
+        return payloads.dropDuplicates(["fetch_id"])
+    positions = tagged.select("fetch_id", "_copy_file", "_copy_row")
+    kept = positions.groupBy("fetch_id").agg(
+        F.count(F.lit(1)).alias("_copies"), F.min(F.struct("_copy_file", "_copy_row")).alias("_keep")
+    ).where(F.col("_copies") > 1)
+    extra = (
+        positions.join(kept, "fetch_id")
+        .where(F.struct("_copy_file", "_copy_row") != F.col("_keep"))
+        .select("_copy_file", "_copy_row")
+    )
+    return tagged.join(extra, ["_copy_file", "_copy_row"], "left_anti").drop("_copy_file", "_copy_row")

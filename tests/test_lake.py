@@ -129,3 +129,20 @@ def test_every_endpoint_total_is_reported_even_when_zero(spark):
 
 def test_full_refresh_covers_seasons_1946_to_2024():
     assert lake.season_range(True) == (1946, 2024) and lake.season_range(False) == (2024, 2024)
+
+
+def test_stored_copies_of_a_fetch_are_read_once(spark, tmp_path):
+    from tallyhall.sources.payloads import one_copy_per_fetch
+
+    rows = [
+        fetch(1, 2024, "playoffs", T(1), team_payload(2024, [team_row(2024, 1, "a", 1)])),
+        fetch(2, 2024, "playoffs", T(2), team_payload(2024, [team_row(2024, 1, "b", 2)])),
+    ]
+    path = str(tmp_path / "stored")
+    payloads(spark, rows + rows[:1]).coalesce(1).write.parquet(path)
+    payloads(spark, rows[:1]).write.mode("append").parquet(path)
+    stored = spark.read.schema(PAYLOAD_SCHEMA).parquet(path)
+    assert stored.count() == 4
+    once = one_copy_per_fetch(stored)
+    assert sorted(r["fetch_id"] for r in once.collect()) == [1, 2]
+    assert sorted(r["fetch_id"] for r in one_copy_per_fetch(payloads(spark, rows + rows)).collect()) == [1, 2]
