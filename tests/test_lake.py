@@ -78,6 +78,7 @@ def test_current_season_refresh_replaces_only_its_slices(spark, paths):
 
 def test_empty_and_malformed_fetches_keep_the_old_slice(spark, paths):
     old_lake(spark, paths.lake_root)
+    # Made-up broken responses: a cut-off body, an error page and rows shorter than the headers.
     p = payloads(spark, [
         fetch(1, 2024, "regular_season", T(5), team_payload(2024, [])),
         fetch(2, 2024, "playoffs", T(5), '{"resultSets": [{"headers": ["A"], "rowSet": [[1'),
