@@ -46,12 +46,12 @@ def season_requests(
     The table has at most (seasons x 2) rows per endpoint; it is built from ``spark.range``.
     """
     seasons = spark.range(first, last + 1).select(F.col("id").alias("season"))
-    types = spark.createDataFrame([(label,) for label in SEASON_TYPES], "season_type_label string")
+    labels = F.array(*[F.lit(label) for label in SEASON_TYPES])
     parts = []
     for name, typed in endpoint_types.items():
         base = seasons.withColumn("endpoint", F.lit(name))
         if typed:
-            base = base.crossJoin(F.broadcast(types))
+            base = base.withColumn("season_type_label", F.explode(labels))
         else:
             base = base.withColumn("season_type_label", F.lit(None).cast("string"))
         parts.append(base)
