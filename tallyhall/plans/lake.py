@@ -347,6 +347,13 @@ def empty_slice_fetches(spark: SparkSession, root: str) -> DataFrame:
     return catalog.where(F.col("status") == EMPTY).select("fetch_id", "endpoint", "season", "season_type", "fetched_at")
 
 
+def write_quarantine(spark: SparkSession, payloads: DataFrame, path: str) -> DataFrame:
+    """Write every malformed fetch aside with its reason and payload text; return the listing read back."""
+    quarantine_fetches(fetch_catalog(payloads), path)
+    stored = spark.read.parquet(path)
+    return stored.select("fetch_id", "endpoint", "season", "season_type", "fetched_at", "reason")
+
+
 def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     catalog = fetch_catalog(TableFolder(spark, root).payloads())
     return catalog.where(F.col("status") == MALFORMED).select(
