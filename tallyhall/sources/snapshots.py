@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhall.functions.paths import parse_scrape_date, path_key
 from tallyhall.sources.tables import SNAPSHOT_LINE_COLUMNS, SNAPSHOT_SCHEMA, text_schema
@@ -86,6 +85,3 @@ def land_snapshot_archive(lines: DataFrame, root: str) -> None:
         .parquet(root)
     )
 
-
-def archive_schema() -> T.StructType:
-    return ARCHIVE_SCHEMA
