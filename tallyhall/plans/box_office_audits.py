@@ -114,3 +114,44 @@ def title_alias_candidates(spark: SparkSession, root: str) -> DataFrame:
     w = Window.partitionBy("release_year", "folded_title")
     counted = folded.withColumn("spellings", F.count(F.lit(1)).over(w))
     return counted.where(F.col("spellings") >= 2).select("release_year", "folded_title", "title", "lines", "spellings")
+
+
+def rules_effect(spark: SparkSession, root: str, year: str = bo.REPORT_YEAR) -> DataFrame:
+    """Per rules-sheet row (repeats kept): how many rows of the year's report data it changes.
+
+    An exclusion removes the year's scraped lines of its title; a title rule with a
+    readable multiplier sets the multiplier of every report row of that title; a round
+    rule with a readable multiplier sets it for report rows drafted in that round that no
+    title rule covers. Rules of no known type, and unreadable multipliers, change nothing.
+    """
+    t = TableFolder(spark, root)
+    rules = t.rules()
+    lines = (
+        bo.clean_lines(bo.scan_snapshots(spark, root, year=year))
+        .where((F.col("year_part") == year) & F.col("title").isNotNull())
+        .groupBy("title")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    report = bo.draft_report(spark, root, year, with_rule=True)
+    by_title = report.groupBy("title").agg(F.count(F.lit(1)).alias("report_rows"))
+    by_round = (
+        report.where(F.col("multiplier_rule") == "round")
+        .groupBy("round_drafted")
+        .agg(F.count(F.lit(1)).alias("round_rows"))
+    )
+    readable = parse_float_text("multiplier").isNotNull()
+    joined = (
+        rules.join(lines, rules["value"] == lines["title"], "left")
+        .drop("title")
+        .join(by_title, rules["value"] == by_title["title"], "left")
+        .drop("title")
+        .join(by_round, rules["value"] == by_round["round_drafted"], "left")
+    )
+    affected = (
+        F.when(F.col("type") == "exclusion", F.coalesce("lines", F.lit(0)))
+        .when((F.col("type") == "movie") & readable, F.coalesce("report_rows", F.lit(0)))
+        .when((F.col("type") == "round") & readable, F.coalesce("round_rows", F.lit(0)))
+        .otherwise(F.lit(0))
+        .cast("bigint")
+    )
+    return joined.select("type", "value", "multiplier", affected.alias("affected_rows"))

@@ -1,0 +1,67 @@
+with scan as (
+    select
+        release_group, worldwide_gross, domestic_gross, foreign_gross, source_file,
+        split_part(split_part(source_file, 'release_year=', 2), '/', 1) as release_year,
+        strptime(split_part(split_part(source_file, 'scraped_date=', 2), '/', 1), '%Y-%m-%d') as scraped_date
+    from box_office_snapshots
+),
+clean as (
+    select
+        release_group as title,
+        coalesce(try_cast(case when regexp_full_match(replace(worldwide_gross[2:], ',', ''), '\s*[+-]?[0-9]+\s*') then replace(worldwide_gross[2:], ',', '') end as integer), 0) as revenue,
+        coalesce(try_cast(case when regexp_full_match(replace(domestic_gross[2:], ',', ''), '\s*[+-]?[0-9]+\s*') then replace(domestic_gross[2:], ',', '') end as integer), 0) as domestic_rev,
+        coalesce(try_cast(case when regexp_full_match(replace(foreign_gross[2:], ',', ''), '\s*[+-]?[0-9]+\s*') then replace(foreign_gross[2:], ',', '') end as integer), 0) as foreign_rev,
+        scraped_date as loaded_date,
+        release_year as year_part
+    from scan
+),
+typed as (
+    select
+        title,
+        case when regexp_full_match(revenue, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') then try_cast(round(try_cast(trim(revenue) as double)) as integer) end as revenue,
+        case when regexp_full_match(domestic_rev, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') then try_cast(round(try_cast(trim(domestic_rev) as double)) as integer) end as domestic_rev,
+        case when regexp_full_match(foreign_rev, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') then try_cast(round(try_cast(trim(foreign_rev) as double)) as integer) end as foreign_rev,
+        case when regexp_full_match(replace(release_date, '/', '-'), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') then cast(try_strptime(replace(release_date, '/', '-'), '%Y-%m-%d') as date) end as first_seen_date
+    from manual_adds
+),
+excluded as (select value as movie from draft_rules where type = 'exclusion'),
+movie_rules as (select value as movie, case when regexp_full_match(multiplier, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') then try_cast(trim(multiplier) as float) end as multiplier from draft_rules where type = 'movie'),
+round_rules as (select value as round, case when regexp_full_match(multiplier, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') then try_cast(trim(multiplier) as float) end as multiplier from draft_rules where type = 'round'),
+base as (
+    select title, revenue, domestic_rev, foreign_rev, loaded_date
+    from clean
+    where year_part = '2025'
+        and title is not null
+        and title not in (select title from typed where title is not null)
+        and title not in (select movie from excluded where movie is not null)
+    union all
+    select title, revenue, domestic_rev, foreign_rev, cast(first_seen_date as timestamp) as loaded_date
+    from typed
+),
+report as (
+    select
+        b.title, b.revenue, b.domestic_rev, b.foreign_rev, b.loaded_date,
+        d.round as round_drafted, d.overall_pick,
+        coalesce(m.multiplier, r.multiplier, cast(1 as float)) as multiplier,
+        d.name, rt.rated, rt.genres,
+        case when m.multiplier is not null then 'movie' when r.multiplier is not null then 'round' else 'default' end as multiplier_rule
+    from base b
+    left join draft_board d on b.title = d.movie
+    left join film_ratings rt on b.title = rt.movie
+    left join movie_rules m on b.title = m.movie
+    left join round_rules r on d.round = r.round
+),
+lines as (select title, count(*) as n from clean where year_part = '2025' and title is not null group by title),
+by_title as (select title, count(*) as n from report group by title),
+by_round as (select round_drafted, count(*) as n from report where multiplier_rule = 'round' group by round_drafted)
+select d.type, d.value, d.multiplier,
+    cast(case
+        when d.type = 'exclusion' then coalesce(l.n, 0)
+        when d.type = 'movie' and regexp_full_match(d.multiplier, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') and try_cast(trim(d.multiplier) as float) is not null then coalesce(t.n, 0)
+        when d.type = 'round' and regexp_full_match(d.multiplier, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') and try_cast(trim(d.multiplier) as float) is not null then coalesce(r.n, 0)
+        else 0
+    end as bigint) as affected_rows
+from draft_rules d
+left join lines l on d.value = l.title
+left join by_title t on d.value = t.title
+left join by_round r on d.value = r.round_drafted
