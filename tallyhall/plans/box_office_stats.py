@@ -42,6 +42,18 @@ def daily_figures(clean: DataFrame) -> DataFrame:
     )
 
 
+def daily_revenue(clean: DataFrame) -> DataFrame:
+    """One row per (title, release_year, loaded_date) with that day's largest worldwide gross.
+
+    A plain ``max`` keeps a fixed-width buffer, so Spark runs it as a hash aggregate.
+    """
+    return (
+        titled_lines(clean)
+        .groupBy("title", "release_year", "loaded_date")
+        .agg(F.max("revenue").alias("revenue"))
+    )
+
+
 def latest_figures(clean: DataFrame) -> DataFrame:
     """Each title's figures on its latest scrape date per release year, and its number of scrape days."""
     daily = daily_figures(clean)
@@ -83,7 +95,7 @@ def latest_gross_per_title(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_gross_change(spark: SparkSession, root: str) -> DataFrame:
     """Day-over-day change of each title's largest daily worldwide gross, per release year."""
-    daily = daily_figures(bo.clean_snapshots_bigint(spark, root)).select("title", "release_year", "loaded_date", "revenue")
+    daily = daily_revenue(bo.clean_snapshots_bigint(spark, root))
     changed = change_from_previous(daily, ["title", "release_year"], "loaded_date", "revenue")
     return changed.select(
         "title", "release_year", "loaded_date", "revenue", (F.col("revenue") - F.col("prev_value")).alias("change")
@@ -92,7 +104,7 @@ def daily_gross_change(spark: SparkSession, root: str) -> DataFrame:
 
 def gross_decreases(spark: SparkSession, root: str) -> DataFrame:
     """Scrape dates on which a title's largest daily worldwide gross is below that of its previous date."""
-    daily = daily_figures(bo.clean_snapshots_bigint(spark, root)).select("title", "release_year", "loaded_date", "revenue")
+    daily = daily_revenue(bo.clean_snapshots_bigint(spark, root))
     changed = change_from_previous(daily, ["title", "release_year"], "loaded_date", "revenue")
     return changed.where(F.col("revenue") < F.col("prev_value")).select(
         "title",

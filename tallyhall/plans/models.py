@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhall.operators.ratings import elo_ratings, margin_ratings
 from tallyhall.plans import basketball as nba
 from tallyhall.plans import box_office as bo
-from tallyhall.plans.box_office_stats import daily_figures
+from tallyhall.plans.box_office_stats import daily_revenue
 
 # ---------------------------------------------------------------- team ratings
 
@@ -172,7 +172,7 @@ def player_archetype_clusters(spark: SparkSession, root: str, k: int = 6, seed:
 
 def gross_runs(spark: SparkSession, root: str, early_days: int = 28) -> DataFrame:
     """Per title and release year: gross after its first ``early_days`` of scrapes, latest gross, run length."""
-    daily = daily_figures(bo.clean_snapshots_bigint(spark, root))
+    daily = daily_revenue(bo.clean_snapshots_bigint(spark, root))
     first = daily.groupBy("title", "release_year").agg(F.min("loaded_date").alias("first_date"))
     d = daily.join(first, ["title", "release_year"])
     age = F.datediff(F.col("loaded_date").cast("date"), F.col("first_date").cast("date"))
