@@ -72,6 +72,25 @@ def latest_figures(clean: DataFrame) -> DataFrame:
     )
 
 
+def latest_revenue(clean: DataFrame) -> DataFrame:
+    """Each title's worldwide gross on its latest scrape date per release year, and its scrape days.
+
+    The same revenue as ``latest_figures`` (the chosen line has the day's largest
+    revenue), built from ``daily_revenue`` so that the pass over the lines is a hash
+    aggregate; only the one-row-per-day table is ordered.
+    """
+    last = daily_revenue(clean).groupBy("title", "release_year").agg(
+        F.max(F.struct("loaded_date", "revenue")).alias("last"), F.count(F.lit(1)).alias("scrape_days")
+    )
+    return last.select(
+        "title",
+        "release_year",
+        F.col("last.loaded_date").alias("loaded_date"),
+        F.col("last.revenue").alias("revenue"),
+        "scrape_days",
+    )
+
+
 def latest_report_rows(report: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys`` + title, the report row with the latest date (NULL last), then largest revenue (NULL last).
 
@@ -93,6 +112,10 @@ def latest_gross_per_title(spark: SparkSession, root: str) -> DataFrame:
     return latest_figures(bo.clean_snapshots_bigint(spark, root))
 
 
+def _latest_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return latest_revenue(bo.clean_snapshots_bigint(spark, root))
+
+
 def daily_gross_change(spark: SparkSession, root: str) -> DataFrame:
     """Day-over-day change of each title's largest daily worldwide gross, per release year."""
     daily = daily_revenue(bo.clean_snapshots_bigint(spark, root))
@@ -175,7 +198,7 @@ def missing_scrape_days(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_mix_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Titles per release year and rating; no match, '', 'None' and 'nan' count as 'unrated'."""
-    titles = latest_gross_per_title(spark, root).select("title", "release_year")
+    titles = _latest_revenue(spark, root).select("title", "release_year")
     ratings = TableFolder(spark, root).ratings().select(F.col("movie").alias("title"), "rated")
     joined = titles.join(ratings, "title", "left")
     rated = F.when(F.col("rated").isNull() | F.col("rated").isin("", "None", "nan"), "unrated").otherwise(F.col("rated"))
@@ -192,7 +215,7 @@ def genre_gross_breakdown(spark: SparkSession, root: str) -> DataFrame:
         .where(~F.col("genre").isin("", "nan"))
         .distinct()
     )
-    latest = latest_gross_per_title(spark, root).select("title", "release_year", "revenue")
+    latest = _latest_revenue(spark, root).select("title", "release_year", "revenue")
     pairs = genres.join(latest, "title").select("genre", "title", "release_year", "revenue").distinct()
     return pairs.groupBy("genre").agg(
         F.count(F.lit(1)).alias("titles"), F.sum("revenue").cast("bigint").alias("total_revenue")
@@ -200,14 +223,14 @@ def genre_gross_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_titles_by_gross(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    latest = latest_gross_per_title(spark, root)
+    latest = _latest_revenue(spark, root)
     ranked = top_n(latest, ["release_year"], [F.col("revenue").desc(), F.col("title").asc()], n)
     return ranked.select("release_year", F.col("rank").cast("int"), "title", "revenue")
 
 
 def undrafted_top_grossers(spark: SparkSession, root: str, year: str = bo.REPORT_YEAR, n: int = 20) -> DataFrame:
     """The ``n`` biggest titles of one release year that match no draft board movie exactly."""
-    latest = latest_gross_per_title(spark, root).where(F.col("release_year") == year)
+    latest = _latest_revenue(spark, root).where(F.col("release_year") == year)
     drafted = TableFolder(spark, root).draft().select(F.col("movie").alias("title")).distinct()
     undrafted = latest.join(drafted, "title", "left_anti").select("title", "revenue")
     top = undrafted.orderBy(F.col("revenue").desc(), F.col("title").asc()).limit(n)
@@ -246,7 +269,7 @@ def approx_distinct_titles_per_year(spark: SparkSession, root: str, rsd: float =
 
 
 def approx_gross_percentiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
-    latest = latest_gross_per_title(spark, root)
+    latest = _latest_revenue(spark, root)
     q = latest.groupBy("release_year").agg(
         F.percentile_approx("revenue", [0.5, 0.9, 0.99], accuracy).alias("q")
     )
