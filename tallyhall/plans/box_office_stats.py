@@ -181,11 +181,11 @@ def duplicate_snapshot_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_scrape_days(spark: SparkSession, root: str) -> DataFrame:
     """Calendar days strictly inside each release year's scrape span with no file for that year."""
-    files = (
-        bo.scan_snapshots(spark, root)
-        .select("release_year", F.col("scraped_date").cast("date").alias("day"))
-        .distinct()
-    )
+    paths = TableFolder(spark, root).read("box_office_snapshots", SNAPSHOT_SCHEMA).select("source_file").distinct()
+    files = paths.select(
+        path_key("source_file", "release_year").alias("release_year"),
+        parse_scrape_date(path_key("source_file", "scraped_date")).cast("date").alias("day"),
+    ).distinct()
     span = files.groupBy("release_year").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     inside = span.where(F.datediff("last", "first") >= 2).select(
         "release_year",
