@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhall.plans import box_office as bo
@@ -106,3 +108,33 @@ def _flat(spark, tmp_path):
     if not path.exists():
         flat_lines(spark).write.parquet(str(path))
     return path
+
+
+def test_republishing_a_shorter_report_leaves_no_old_rows(spark, tmp_path):
+    archive = scan_snapshot_archive(spark, str(_flat(spark, tmp_path)), year="2025")
+    report = report_from(archive, spark)
+    grid, table = str(tmp_path / "grid"), str(tmp_path / "table")
+    assert bo.publish_report(report, grid, "golden_report", table) == len(EXPECTED)
+    shorter = report.where(F.col("title") == "Alpha")
+    assert bo.publish_report(shorter, grid, "golden_report", table) == 2
+    from tallyhall.sources.grid import read_grid
+
+    assert read_grid(spark, grid).count() == 2 and spark.table("golden_report").count() == 2
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.sampled_from(["Alpha", "Bravo", "Charlie", "Delta", "Zulu", ""]), unique=True))
+def test_unique_lookup_keys_keep_the_row_count(spark, tmp_path_factory, drafted):
+    path = tmp_path_factory.mktemp("lines")
+    flat_lines(spark).write.mode("overwrite").parquet(str(path))
+    _, ratings, manual, rules = sheets(spark)
+    draft = spark.createDataFrame(
+        [(str(i), str(i), "Made-up drafter", t) for i, t in enumerate(drafted)],
+        "round string, overall_pick string, name string, movie string",
+    )
+    one_rating = spark.createDataFrame([(t, "PG", "") for t in drafted], ratings.schema)
+    no_rules = spark.createDataFrame([], rules.schema)
+    clean = bo.clean_lines(scan_snapshot_archive(spark, str(path), year="2025"), "int")
+    base = bo.overrides_applied(clean, bo.type_manual_adds(manual), bo.exclusions(no_rules), "2025")
+    report = bo.enrich_report(base, draft, one_rating, bo.movie_multipliers(no_rules), bo.round_multipliers(no_rules))
+    assert report.count() == base.count()
