@@ -59,10 +59,11 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     parsed = payloads.select(
         *payloads.columns, F.inline(F.array(F.struct(envelope.alias("_env"), first.alias("_first"))))
     )
-    is_object = (
+    is_object = F.coalesce(
         F.col("_env").isNotNull()
         & F.col("_env._corrupt_record").isNull()
-        & F.ltrim(F.col("payload")).startswith("{")
+        & F.ltrim(F.col("payload")).startswith("{"),
+        F.lit(False),
     )
     staged = parsed.withColumn("_is_object", is_object)
     headers = F.when(F.col("_is_object"), F.col("_first.headers"))

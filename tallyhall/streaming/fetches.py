@@ -11,7 +11,7 @@ from tallyhall.plans import lake
 from tallyhall.sources.lake import read_lake_table, replace_partitions, rows_per_partition
 from tallyhall.sources.payloads import EMPTY, MALFORMED, USABLE, classify_payloads
 from tallyhall.sources.tables import PAYLOAD_SCHEMA
-from tallyhall.streaming.versions import latest_version, write_version
+from tallyhall.streaming.versions import VersionWriter, latest_version, write_version
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def run_fetch_counts(spark: SparkSession, folder: str, output: str, checkpoint:
     query = (
         state.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_version(batch, output, batch_id))
+        .foreachBatch(VersionWriter(output))
         .trigger(availableNow=True)
         .start()
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhall.plans.box_office import clean_lines
 from tallyhall.functions.paths import parse_scrape_date, path_key
 from tallyhall.sources.tables import SNAPSHOT_SCHEMA
-from tallyhall.streaming.versions import latest_version, write_version
+from tallyhall.streaming.versions import VersionWriter, latest_version
 
 
 def lines_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -56,14 +56,10 @@ def run_latest_gross(
     the stored state.
     """
     state = latest_gross_state(lines_stream(spark, folder, files_per_batch))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, output, batch_id)
-
     query = (
         state.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(VersionWriter(output))
         .trigger(availableNow=True)
         .start()
     )

@@ -14,6 +14,31 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
 
 
+class VersionWriter:
+    """Writes one version per micro-batch and keeps the newest ``keep`` of those it wrote.
+
+    Only versions written by this writer are removed, so versions of other runs, and
+    the one a reader may still be using, stay in place.
+    """
+
+    def __init__(self, root: str, keep: int = 2):
+        self.root = root
+        self.keep = max(1, keep)
+        self.written: list[int] = []
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        write_version(df, self.root, batch_id)
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            p = jvm.org.apache.hadoop.fs.Path(version_path(self.root, old))
+            p.getFileSystem(conf).delete(p, True)
+
+
 def versions(spark: SparkSession, root: str, before: int | None = None) -> list[int]:
     """Completed version ids under ``root`` (those with a ``_SUCCESS`` marker), ascending."""
     jvm = spark.sparkContext._jvm
