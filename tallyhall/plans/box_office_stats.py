@@ -244,10 +244,13 @@ def drafter_standings(spark: SparkSession, root: str, year: str = bo.REPORT_YEAR
     report = bo.draft_report(spark, root, year).where(F.col("name").isNotNull())
     latest = latest_report_rows(report, ["name"])
     value = F.coalesce(F.col("value"), F.lit(0))
+    # Points are added in ascending order, so the double sum does not depend on how rows
+    # were partitioned; a drafter's list holds one entry per drafted title.
+    products = F.array_sort(F.collect_list(value.cast("double") * F.col("multiplier").cast("double")))
     per_name = latest.groupBy("name").agg(
         F.count(F.lit(1)).alias("titles"),
         F.sum(value).cast("bigint").alias("total_revenue"),
-        F.sum(value.cast("double") * F.col("multiplier").cast("double")).alias("points"),
+        F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x).alias("points"),
     )
     return per_name.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("points").desc())).cast("int"))
 
