@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -309,7 +310,10 @@ def refresh_lake(
         staged = catalog = catalog.persist()
     if paths.quarantine:
         quarantine_fetches(catalog, paths.quarantine)
-    results = [load_endpoint(spark, in_range, s, paths, first, last, catalog) for s in specs]
+    # The endpoints write separate tables and progress records, so their loads are
+    # submitted as concurrent Spark jobs; the cluster's scheduler shares the executors.
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        results = list(pool.map(lambda s: load_endpoint(spark, in_range, s, paths, first, last, catalog), specs))
     loaded = results[0]
     for r in results[1:]:
         loaded = loaded.unionByName(r)
