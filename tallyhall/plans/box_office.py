@@ -192,17 +192,26 @@ def round_multiplier_rules(spark: SparkSession, root: str) -> DataFrame:
     return round_multipliers(TableFolder(spark, root).rules())
 
 
-def apply_overrides(spark: SparkSession, root: str, year: str = REPORT_YEAR) -> DataFrame:
+def apply_overrides(
+    spark: SparkSession, root: str, year: str = REPORT_YEAR, archive: str | None = None
+) -> DataFrame:
+    """One year's scraped rows less overridden and excluded titles, plus every manual row.
+
+    ``archive`` points at a snapshot archive stored elsewhere (flat or partitioned);
+    by default the folder's ``box_office_snapshots`` table is read.
+    """
     t = TableFolder(spark, root)
-    clean = clean_lines(scan_snapshot_archive(spark, t.path("box_office_snapshots"), year=year), "int")
+    clean = clean_lines(scan_snapshot_archive(spark, archive or t.path("box_office_snapshots"), year=year), "int")
     return overrides_applied(clean, type_manual_adds(t.manual_adds()), exclusions(t.rules()), year)
 
 
-def draft_report(spark: SparkSession, root: str, year: str = REPORT_YEAR, with_rule: bool = False) -> DataFrame:
+def draft_report(
+    spark: SparkSession, root: str, year: str = REPORT_YEAR, with_rule: bool = False, archive: str | None = None
+) -> DataFrame:
     """The league's eleven-column report for one release year (plus the multiplier's rule on request)."""
     t = TableFolder(spark, root)
     rules = t.rules()
-    base = apply_overrides(spark, root, year)
+    base = apply_overrides(spark, root, year, archive)
     return enrich_report(base, t.draft(), t.ratings(), movie_multipliers(rules), round_multipliers(rules), with_rule)
 
 
