@@ -59,3 +59,21 @@ def test_late_fetch_never_replaces_a_newer_one(spark, tmp_path):
     assert bag(landed) == [("teamgamelogs", "teamgamelogs/season=2024/season_type=playoffs", 2, 1)]
     table = spark.read.parquet(paths.table(lake.TEAM_GAME_LOGS))
     assert [r["PTS"] for r in table.collect()] == [100]
+
+
+def test_ingest_resumes_from_its_checkpoint(spark, tmp_path):
+    def row(fid, day, pts, n=1):
+        return (fid, "teamgamelogs", 2024, "regular_season", dt.datetime(2025, 1, day), 200,
+                _payload([[1, f"g{fid}", "2025-01-01T00:00:00", "A vs. B", "W", pts]] * n))
+
+    inbox = tmp_path / "inbox"
+    paths = lake.LakePaths(str(tmp_path / "lake"), str(tmp_path / "q"))
+    args = (str(inbox / "*"), paths, str(tmp_path / "landed"), str(tmp_path / "ckpt"))
+    spark.createDataFrame([row(1, 1, 80, 2)], PAYLOAD_SCHEMA).coalesce(1).write.parquet(str(inbox / "chunk=0"))
+    first = fetches.run_payload_ingest(spark, *args)
+    assert bag(first) == [("teamgamelogs", "teamgamelogs/season=2024/season_type=regular_season", 1, 2)]
+    # A newer fetch and a late copy of an older one arrive after the restart.
+    spark.createDataFrame([row(3, 3, 99, 3), row(2, 2, 70)], PAYLOAD_SCHEMA).coalesce(1).write.parquet(str(inbox / "chunk=1"))
+    second = fetches.run_payload_ingest(spark, *args)
+    assert bag(second) == [("teamgamelogs", "teamgamelogs/season=2024/season_type=regular_season", 3, 3)]
+    assert sorted(r["PTS"] for r in spark.read.parquet(paths.table(lake.TEAM_GAME_LOGS)).collect()) == [99, 99, 99]
