@@ -265,7 +265,11 @@ def round_summary(spark: SparkSession, root: str, year: str = bo.REPORT_YEAR) ->
 
 
 def approx_distinct_titles_per_year(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    lines = bo.scan_snapshots(spark, root).where(F.col("release_group").isNotNull())
+    """Approximate distinct non-NULL titles per release year (HyperLogLog++, about 1% error).
+
+    Every release year found in the paths gets a row; NULL titles are not counted.
+    """
+    lines = bo.scan_snapshots(spark, root)
     return lines.groupBy("release_year").agg(
         F.approx_count_distinct("release_group", rsd).cast("double").alias("approx_titles")
     )
