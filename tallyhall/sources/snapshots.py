@@ -60,10 +60,18 @@ def scan_snapshot_archive(
     if year is not None:
         # A necessary condition for the exact key match below, cheap enough to push to the scan.
         df = df.where(F.col("source_file").contains(f"release_year={year}"))
-    df = df.withColumn("release_year", path_key("source_file", "release_year"))
+    # The keys are parsed once per chart file, not once per line. There is one file per
+    # release year and scrape day, so the file table is bounded by the calendar and is
+    # broadcast; a bad date in any file still fails the job while that table is built.
+    files = df.select("source_file").distinct().select(
+        "source_file",
+        path_key("source_file", "release_year").alias("release_year"),
+        parse_scrape_date(path_key("source_file", "scraped_date")).alias("scraped_date"),
+    )
     if year is not None:
-        df = df.where(F.col("release_year") == F.lit(year))
-    return df.withColumn("scraped_date", parse_scrape_date(path_key("source_file", "scraped_date")))
+        files = files.where(F.col("release_year") == F.lit(year))
+    keyed = df.join(F.broadcast(files), "source_file")
+    return keyed.select(*SNAPSHOT_SCHEMA.fieldNames(), "release_year", "scraped_date")
 
 
 def land_snapshot_archive(lines: DataFrame, root: str) -> None:
