@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
+
+    Where neither is set, a session whose tasks all run in this process gets a new
+    temporary folder for its lifetime; a session on a cluster is refused, since its
+    executors could not see such a folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoint-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set: jobs that stage files need a shared folder")
     return root.rstrip("/")
@@ -20,3 +30,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path for one run's staged files."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and return it read back.
+
+    This cuts the lineage: the work so far runs once, and a lost executor costs no more
+    than the stage it was running.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
