@@ -49,23 +49,32 @@ def drop_repeated_passages(
     if not 1 <= period <= length:
         raise ValueError("the period must lie between 1 and the length")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    row = "key long, id long, place int, known boolean"
+    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = "bucket int, keys array<long>, ids array<long>, places array<int>"
 
-    anchors = texts.mapInArrow(_anchors(length - period + 1, period), row)
-    twice = anchors.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("known or n > 1")
+    anchors = _unpacked(texts.mapInArrow(_anchors(length - period + 1, period, buckets), packed))
+    twice = anchors.withColumn("n", F.count("*").over(Window.partitionBy("bucket", "key"))).where("known or n > 1")
     around = twice.groupBy("id").agg(F.collect_set("place").alias("anchors"))
 
-    runs = texts.join(around, "id").mapInArrow(_runs(length, period), row)
-    order = Window.partitionBy("key").orderBy("id", "place")
+    runs = _unpacked(texts.join(around, "id").mapInArrow(_runs(length, period, buckets), packed))
+    order = Window.partitionBy("bucket", "key").orderBy("id", "place")
     later = runs.withColumn("n", F.rank().over(order)).where("known or n > 1")
     repeats = later.groupBy("id").agg(F.collect_set("place").alias("repeats"))
 
     return texts.join(repeats, "id", "left").mapInArrow(_cut(length), "id long, n_words long, n_removed long, text string")
 
 
-def _settled(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, all_known: bool) -> pa.RecordBatch:
-    """Rows for a batch's hashes. Of equal ones, the first by id and place keeps its key; those
-    behind it are known to repeat and get keys of their own. With ``all_known``, so is the first."""
+def _unpacked(packed: DataFrame) -> DataFrame:
+    """One row per hash, dealt out by bucket. Lists travel at little more than half the size of such rows."""
+    rows = packed.repartition("bucket").select("bucket", F.explode(F.arrays_zip("keys", "ids", "places")).alias("x"))
+    place = F.when(F.col("x.places") < 0, -1 - F.col("x.places")).otherwise(F.col("x.places"))
+    return rows.select("bucket", F.col("x.keys").alias("key"), F.col("x.ids").alias("id"), place.alias("place"), (F.col("x.places") < 0).alias("known"))
+
+
+def _settled(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, buckets: int, all_known: bool) -> pa.RecordBatch:
+    """A batch's hashes in one row per bucket. Of equal ones, the first by id and place keeps its
+    key; those behind it are known to repeat, which a place of -1 - place marks, and get keys
+    of their own. With ``all_known``, the first is known to repeat as well."""
     order = np.lexsort((places, ids, keys))
     keys, ids, places = keys[order], ids[order], places[order]
     new = np.ones(len(keys), dtype=bool)
@@ -75,16 +84,20 @@ def _settled(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, all_known: b
     behind = (ids != ids[first]) | (places != places[first])
     known = behind | (np.bincount(group, behind)[group] > 0) if all_known else behind
     keys = np.where(behind, mix(keys + mix(ids.astype(np.uint64)) + places.astype(np.uint64)), keys)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(ids), pa.array(places.astype(np.int32)), pa.array(known)], ["key", "id", "place", "known"]
-    )
+    bucket = (keys % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((places, ids, bucket))
+    kinds, at = np.unique(bucket[order], return_index=True)
+    edges = pa.array(np.append(at, len(keys)).astype(np.int32))
+    places = np.where(known, -1 - places, places).astype(np.int32)
+    lists = (pa.ListArray.from_arrays(edges, pa.array(x[order])) for x in (keys.view(np.int64), ids, places))
+    return pa.RecordBatch.from_arrays([pa.array(kinds), *lists], ["bucket", "keys", "ids", "places"])
 
 
 def _joined(parts: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
     return [np.concatenate(x) for x in zip(*parts, strict=True)]
 
 
-def _anchors(width: int, period: int):
+def _anchors(width: int, period: int, buckets: int):
     """A task that hashes the runs of ``width`` words at cover places."""
     covered = np.isin(np.arange(period), difference_cover(period))
 
@@ -95,12 +108,12 @@ def _anchors(width: int, period: int):
                 h, text, place = Words(piece.column("text")).windows(width)
                 on = covered[place % period]
                 parts.append((h[on], piece.column("id").to_numpy()[text[on]], place[on]))
-            yield _settled(*_joined(parts), all_known=True)
+            yield _settled(*_joined(parts), buckets, all_known=True)
 
     return anchors
 
 
-def _runs(length: int, period: int):
+def _runs(length: int, period: int, buckets: int):
     """A task that hashes the runs of ``length`` words around each text's repeated anchors."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +129,7 @@ def _runs(length: int, period: int):
                 h, text, place = words.windows(length)
                 on = np.cumsum(near)[words.first[text] + place] > 0
                 parts.append((h[on], piece.column("id").to_numpy()[text[on]], place[on]))
-            yield _settled(*_joined(parts), all_known=False)
+            yield _settled(*_joined(parts), buckets, all_known=False)
 
     return runs
 
