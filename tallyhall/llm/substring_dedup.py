@@ -49,7 +49,7 @@ def drop_repeated_passages(
     if not 1 <= period <= length:
         raise ValueError("the period must lie between 1 and the length")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = "bucket int, keys array<long>, ids array<long>, places array<int>"
 
     anchors = _unpacked(texts.mapInArrow(_anchors(length - period + 1, period, buckets), packed))
