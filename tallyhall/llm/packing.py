@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 
 #: Pieces that one task packs, and words whose ids a task remembers.
-SHARD_PIECES, KNOWN_WORDS = 20_000, 400_000
+SHARD_PIECES, KNOWN_WORDS = 8_000, 400_000
 
 
 class WordTokenizer:

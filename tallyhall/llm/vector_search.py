@@ -67,8 +67,8 @@ def nearest_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     k: int = 10,
-    trees: int = 12,
-    searched: float = 0.5,
+    trees: int = 24,
+    searched: float = 0.75,
 ) -> DataFrame:
     """The ``k`` nearest of all other vectors found for each query, by Euclidean distance.
 
@@ -81,7 +81,7 @@ def nearest_vectors(
 
     The vectors are dealt out by a hash to forests of about ``FOREST_VECTORS``, and each
     block of queries visits every forest. There at least the share ``searched`` of the
-    distinct vectors is compared: those that share the longest hash prefixes with the
+    distinct vectors, and ``50 * k`` of them, is compared: those that share the longest hash prefixes with the
     query in any of the ``trees``. Copies of one vector are a single entry of the forest,
     so that they cannot crowd out others. Vectors without any structure need a large
     share; for clustered ones a small one will do.
@@ -110,7 +110,7 @@ def nearest_vectors(
         x, entry = np.unique(x, axis=0, return_inverse=True)
         members = np.lexsort((ids, entry.ravel()))
         first = np.searchsorted(entry.ravel()[members], np.arange(len(x) + 1))
-        near = PrefixForest(x, trees).candidates(y, max(4 * k, int(searched * len(x))))
+        near = PrefixForest(x, trees).candidates(y, max(50 * k, int(searched * len(x))))
         out = []
         for query_id, vector, some in zip(query_ids, y, near, strict=True):
             distance = np.sqrt(((x[some] - vector) ** 2).sum(axis=1))
