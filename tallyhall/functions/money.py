@@ -43,7 +43,7 @@ def money_outcome(c: Column | str) -> Column:
         F.when(c.isNull(), "null")
         .when(c == "", "empty")
         .when(c == "-", "dash")
-        .when(rest.rlike(r"^[0-9]+$") & fits, "parsed")
-        .when(rest.rlike(r"^[0-9]+$"), "overflow")
+        .when(rest.rlike(r"^[0-9]+\z") & fits, "parsed")
+        .when(rest.rlike(r"^[0-9]+\z"), "overflow")
         .otherwise("other")
     )

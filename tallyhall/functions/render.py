@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +12,18 @@ from pyspark.sql import types as T
 NULL_SENTINELS = ["None", "nan"]
 
 
+def plain_decimal(c: Column) -> Column:
+    """A float as the shortest decimal that reads back as the same value, never with an exponent.
+
+    Whole numbers keep one decimal place. Values beyond 38 digits keep Spark's spelling.
+    """
+    text = c.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    exact = plain.try_cast(T.DoubleType()) == text.try_cast(T.DoubleType())
+    return F.when(text.contains("E") & F.coalesce(exact, F.lit(False)), plain).otherwise(text)
+
+
 def render_text(df: DataFrame, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Every column as text: integers as plain digits, dates and timestamps as ``date_format``.
 
@@ -23,6 +35,8 @@ def render_text(df: DataFrame, date_format: str = "yyyy-MM-dd") -> DataFrame:
         c = F.col(field.name)
         if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
             c = F.date_format(c, date_format)
+        elif isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            c = plain_decimal(c)
         elif not isinstance(field.dataType, T.StringType):
             c = c.cast("string")
         cols.append(c.alias(field.name))

@@ -230,7 +230,8 @@ def top_titles_by_gross(spark: SparkSession, root: str, n: int = 10) -> DataFram
 
 def undrafted_top_grossers(spark: SparkSession, root: str, year: str = bo.REPORT_YEAR, n: int = 20) -> DataFrame:
     """The ``n`` biggest titles of one release year that match no draft board movie exactly."""
-    latest = _latest_revenue(spark, root).where(F.col("release_year") == year)
+    lines = bo.clean_lines(bo.scan_snapshots(spark, root, year=year), "bigint")
+    latest = latest_revenue(lines)
     drafted = TableFolder(spark, root).draft().select(F.col("movie").alias("title")).distinct()
     undrafted = latest.join(drafted, "title", "left_anti").select("title", "revenue")
     top = undrafted.orderBy(F.col("revenue").desc(), F.col("title").asc()).limit(n)

@@ -250,6 +250,16 @@ def _progress_matches(spark: SparkSession, progress_path: str, chosen: DataFrame
     return done.exceptAll(want).isEmpty() and want.exceptAll(done).isEmpty()
 
 
+def _rows_in_lake(spark: SparkSession, chosen: DataFrame, spec: Endpoint, paths: LakePaths) -> DataFrame:
+    """Row count of each chosen slice as the lake holds it now."""
+    table = read_lake_table(spark, paths.table(spec), spec.lake_schema)
+    counted = rows_per_partition(table, spec.keys, only=chosen.select(*spec.keys)).select(
+        *[F.col(k).alias(f"_lake_{k}") for k in spec.keys], F.col("rows").alias("rows_loaded")
+    )
+    keys_match = [F.col(f"_lake_{k}").eqNullSafe(F.col(k)) for k in spec.keys]
+    return chosen.join(counted, keys_match).select("endpoint", "slice_key", "fetch_id", "rows_loaded")
+
+
 def load_endpoint(
     spark: SparkSession, payloads: DataFrame, spec: Endpoint, paths: LakePaths, first: int, last: int,
     catalog: DataFrame | None = None,
@@ -257,23 +267,20 @@ def load_endpoint(
     """Write and count every slice of one endpoint that has a usable fetch in the season range.
 
     Returns ``(endpoint, slice_key, fetch_id, rows_loaded)``, with counts read back from
-    the lake. With a progress folder, a completed endpoint is recorded; a restart whose
-    chosen fetches equal the record skips the write and returns the recorded counts.
+    the lake. With a progress folder, a completed endpoint is recorded; a restart skips the
+    write if its chosen fetches equal the record and the lake still holds the recorded rows.
     """
     catalog = catalog if catalog is not None else fetch_catalog(payloads.where(F.col("endpoint") == spec.name))
     chosen = chosen_fetches(catalog, [spec.name], first, last)
     progress_path = f"{paths.progress.rstrip('/')}/{spec.name}" if paths.progress else None
     if progress_path and _progress_matches(spark, progress_path, chosen):
-        log.info("endpoint %s already loaded for these fetches; skipping its write", spec.name)
-        return spark.read.schema(LOAD_COUNT_SCHEMA).parquet(progress_path)
+        recorded = spark.read.schema(LOAD_COUNT_SCHEMA).parquet(progress_path)
+        if path_exists(spark, paths.table(spec)) and recorded.exceptAll(_rows_in_lake(spark, chosen, spec, paths)).isEmpty():
+            log.info("endpoint %s already loaded for these fetches; skipping its write", spec.name)
+            return recorded
     decoded = decoded_fetches(payloads, chosen, spec, dict(spec.lake_columns))
     replace_partitions(lake_rows(decoded, spec), paths.table(spec), spec.keys)
-    lake = read_lake_table(spark, paths.table(spec), spec.lake_schema)
-    counted = rows_per_partition(lake, spec.keys, only=chosen.select(*spec.keys)).select(
-        *[F.col(k).alias(f"_lake_{k}") for k in spec.keys], F.col("rows").alias("rows_loaded")
-    )
-    keys_match = [F.col(f"_lake_{k}").eqNullSafe(F.col(k)) for k in spec.keys]
-    loaded = chosen.join(counted, keys_match).select("endpoint", "slice_key", "fetch_id", "rows_loaded")
+    loaded = _rows_in_lake(spark, chosen, spec, paths)
     if progress_path:
         loaded.write.mode("overwrite").parquet(progress_path)
         loaded = spark.read.schema(LOAD_COUNT_SCHEMA).parquet(progress_path)

@@ -104,14 +104,15 @@ def home_win_model(
 ) -> DataFrame:
     """Home-win probability for each finished game of ``first``..``last``, trained on earlier seasons.
 
-    With no finished game in the training seasons there is nothing to learn from, and
-    every game gets probability 0.5.
+    Where all training games ended the same way, or there is none, every game gets the
+    smoothed rate of home wins, ``(wins + 1) / (games + 2)``.
     """
     feats = home_win_features(finished_games(spark, root))
     train = feats.where(F.col("season") <= last_training_season)
     test = feats.where(F.col("season").between(first, last))
-    if train.select("label").distinct().count() < 2:
-        return test.select("GAME_ID", F.lit(0.5).alias("home_win_prob"))
+    games, wins = train.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if wins in (0, games):
+        return test.select("GAME_ID", F.lit((wins + 1) / (games + 2)).alias("home_win_prob"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="raw"),
@@ -129,7 +130,7 @@ def home_win_model(
 STYLE_FEATURES = ["pts_per_min", "reb_per_min", "ast_per_min", "fg_pct", "fg3a_share"]
 
 
-def player_style_rates(spark: SparkSession, root: str, min_minutes: float = 100.0) -> DataFrame:
+def player_style_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per player season: per-minute scoring, rebounding and assists, and shooting rates."""
     g = nba.player_games(spark, root).where(F.col("MIN").isNotNull() & (F.col("MIN") > 0))
     s = g.groupBy("PLAYER_ID", "season").agg(
@@ -140,7 +141,7 @@ def player_style_rates(spark: SparkSession, root: str, min_minutes: float = 100.
         F.sum(F.coalesce("FGM", F.lit(0))).alias("fgm"),
         F.sum(F.coalesce("FGA", F.lit(0))).alias("fga"),
         F.sum(F.coalesce("FG3A", F.lit(0))).alias("fg3a"),
-    ).where(F.col("minutes") >= min_minutes)
+    )
     return s.select(
         "PLAYER_ID",
         "season",
@@ -154,13 +155,17 @@ def player_style_rates(spark: SparkSession, root: str, min_minutes: float = 100.
 
 
 def player_archetype_clusters(spark: SparkSession, root: str, k: int = 6, seed: int = 7) -> DataFrame:
-    """Player seasons grouped into ``k`` style clusters by k-means on standardized rates."""
-    rates = player_style_rates(spark, root)
+    """Player seasons grouped into ``k`` style clusters by k-means on standardized rates.
+
+    Every season with playing time is placed; seasons weigh by their minutes, so that the
+    rates of a few minutes do not shape the clusters.
+    """
+    rates = player_style_rates(spark, root).persist()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=STYLE_FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=50),
+            KMeans(featuresCol="features", predictionCol="cluster", weightCol="minutes", k=k, seed=seed, maxIter=50),
         ]
     )
     model = pipeline.fit(rates)
@@ -177,7 +182,7 @@ def gross_runs(spark: SparkSession, root: str, early_days: int = 28) -> DataFram
     d = daily.join(first, ["title", "release_year"])
     age = F.datediff(F.col("loaded_date").cast("date"), F.col("first_date").cast("date"))
     runs = d.groupBy("title", "release_year").agg(
-        F.max(F.when(age < early_days, F.col("revenue"))).alias("early_revenue"),
+        F.coalesce(F.max(F.when(age < early_days, F.col("revenue"))), F.lit(0)).alias("early_revenue"),
         F.max(F.struct("loaded_date", "revenue")).alias("last"),
         F.max(age).alias("run_days"),
     )
@@ -187,7 +192,7 @@ def gross_runs(spark: SparkSession, root: str, early_days: int = 28) -> DataFram
         "early_revenue",
         F.col("last.revenue").alias("latest_revenue"),
         "run_days",
-    ).where(F.col("early_revenue") > 0)
+    )
 
 
 def fit_gross_forecast(runs: DataFrame, min_run_days: int = 120):
@@ -216,5 +221,5 @@ def final_gross_forecast(spark: SparkSession, root: str, early_days: int = 28) -
     A log-log regression is fitted on titles whose scrapes span at least four months, and
     applied to every title; the forecast is never below the gross already observed early.
     """
-    runs = gross_runs(spark, root, early_days)
+    runs = gross_runs(spark, root, early_days).persist()
     return apply_gross_forecast(fit_gross_forecast(runs), runs)

@@ -129,42 +129,25 @@ def null_sentinels(spark: SparkSession, root: str, year: str = bo.REPORT_YEAR) -
     return bo.render_report(bo.draft_report(spark, root, year))
 
 
-REPORT_SQL = """
-with base as (
-    select title, revenue, domestic_rev, foreign_rev, loaded_date
-    from clean_snapshots
-    where year_part = '{year}' and title is not null
-        and not exists (select 1 from typed_manual_adds m where m.title = clean_snapshots.title)
-        and not exists (select 1 from exclusion_rules e where e.movie = clean_snapshots.title)
-    union all
-    select title, revenue, domestic_rev, foreign_rev, cast(first_seen_date as timestamp_ntz) as loaded_date
-    from typed_manual_adds
-)
-select
-    b.title, b.revenue, b.domestic_rev, b.foreign_rev, b.loaded_date,
-    d.round as round_drafted, d.overall_pick,
-    coalesce(m.multiplier, r.multiplier, cast(1 as float)) as multiplier,
-    d.name, rt.rated, rt.genres
-from base b
-left join draft_board d on b.title = d.movie
-left join film_ratings rt on b.title = rt.movie
-left join movie_multiplier_rules m on b.title = m.movie
-left join round_multiplier_rules r on d.round = r.round
+DRAFTER_LINES_SQL = """
+select name as drafter, count(distinct movie) as films, count(c.title) as chart_lines, max(c.revenue) as best_revenue
+from draft_board left join clean_snapshots as c on c.title = movie
+where name <> ''
+group by name
 """
 
 
 def register_views(spark: SparkSession, root: str, year: str = bo.REPORT_YEAR) -> DataFrame:
-    """The report written in Spark SQL over the cleaned inputs registered as views.
+    """Register the cleaned inputs as views for Spark SQL, and query them for each drafter's chart presence.
 
-    Registering a name again replaces the earlier view. The plan is the same as the
-    DataFrame version's: the year filter reaches the scan and the lookups are broadcast.
+    Registering a name again replaces the earlier view. The query gives, per drafter, the
+    films picked, the year's chart lines of these films and their highest gross.
     """
     t = TableFolder(spark, root)
     rules = t.rules()
-    clean = bo.clean_lines(bo.scan_snapshots(spark, root, year=year))
     register_named_views(
         {
-            "clean_snapshots": clean,
+            "clean_snapshots": bo.clean_lines(bo.scan_snapshots(spark, root, year=year)),
             "typed_manual_adds": bo.type_manual_adds(t.manual_adds()),
             "exclusion_rules": bo.exclusions(rules),
             "movie_multiplier_rules": bo.movie_multipliers(rules),
@@ -173,7 +156,7 @@ def register_views(spark: SparkSession, root: str, year: str = bo.REPORT_YEAR) -
             "film_ratings": t.ratings(),
         }
     )
-    return spark.sql(REPORT_SQL.format(year=year))
+    return spark.sql(DRAFTER_LINES_SQL)
 
 
 # ---------------------------------------------------------------- path and money parsing

@@ -13,11 +13,11 @@ def replace_partitions(df: DataFrame, root: str, keys: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``keys``, replacing exactly the partitions it holds.
 
     Dynamic partition overwrite leaves every other partition untouched, including when
-    ``df`` is empty. Rows are clustered by the keys first so that each slice lands as
-    one set of files from one task instead of one file per input task.
+    ``df`` is empty. Rows are clustered by the keys first so that a slice lands in few
+    files; adaptive execution splits a large slice among several tasks.
     """
     (
-        df.repartition(*keys)
+        df.hint("rebalance", *[F.col(k) for k in keys])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)

@@ -31,9 +31,8 @@ STRICT_JSON = {
     "mode": "PERMISSIVE",
 }
 
-_ENVELOPE = T.StructType(
-    [T.StructField("resultSets", T.StringType()), T.StructField("_corrupt_record", T.StringType())]
-)
+_OBJECT = T.StructType([T.StructField("resultSets", T.StringType())])
+_FIELD = T.StructType([T.StructField("value", _OBJECT), T.StructField("_corrupt_record", T.StringType())])
 _FIRST_SET = T.StructType(
     [
         T.StructField("headers", T.ArrayType(T.StringType())),
@@ -50,19 +49,23 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     The payload is parsed once for validity and once for its first result set; nothing
     is collected, so the check runs in parallel over any number of fetches.
     """
-    envelope = F.from_json(
-        F.col("payload"), _ENVELOPE, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt_record"}
+    # The reader ignores what follows one complete value. As the only item of a list and as the
+    # value of a field, an object must be complete and alone.
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(_OBJECT), STRICT_JSON)
+    field = F.from_json(
+        F.concat(F.lit('{"value":'), "payload", F.lit("}")), _FIELD, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt_record"}
     )
     first = F.from_json(F.get_json_object(F.col("payload"), "$.resultSets[0]"), _FIRST_SET, STRICT_JSON)
     # The two parses are produced by a generator: later filters on the status cannot be
     # pushed below it, so the optimizer never copies the parsing into each predicate.
     parsed = payloads.select(
-        *payloads.columns, F.inline(F.array(F.struct(envelope.alias("_env"), first.alias("_first"))))
+        *payloads.columns, F.inline(F.array(F.struct(listed.alias("_list"), field.alias("_field"), first.alias("_first"))))
     )
     is_object = F.coalesce(
-        F.col("_env").isNotNull()
-        & F.col("_env._corrupt_record").isNull()
-        & F.ltrim(F.col("payload")).startswith("{"),
+        (F.size("_list") == 1)
+        & F.get("_list", F.lit(0)).isNotNull()
+        & F.col("_field.value").isNotNull()
+        & F.col("_field._corrupt_record").isNull(),
         F.lit(False),
     )
     staged = parsed.withColumn("_is_object", is_object)
@@ -82,7 +85,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
         .withColumn("headers", F.when(shaped, headers))
         .withColumn("rows", F.when(shaped, rows))
         .withColumn("n_rows", F.when(shaped, F.size(rows)).cast("bigint"))
-        .drop("_env", "_first", "_is_object")
+        .drop("_list", "_field", "_first", "_is_object")
     )
 
 

@@ -15,11 +15,13 @@ step on the stored copy.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.seasons import SEASON_TYPES, season_label, season_type_slug
@@ -67,30 +69,39 @@ def season_requests(
     )
 
 
-def fetch_requests(requests: DataFrame, fetch: Fetch, concurrency: int, first_fetch_id: int = 1) -> DataFrame:
+def fetch_requests(requests: DataFrame, fetch: Fetch, concurrency: int, attempts: int = 3) -> DataFrame:
     """Run ``fetch`` for every request on executors, ``concurrency`` requests at a time.
 
-    ``fetch_id`` is derived from the request's position in a stable ordering, so a retried
-    task gives the same ids; ``fetched_at`` is the executor's clock at the call. The
-    request table is small (seasons x season types), so numbering it in one ordered
-    window is cheap. ``fetch`` is shipped to the executors with the job: pass a closure,
+    ``fetch_id`` is a hash of the request and of this run, so a retried task gives the same
+    ids and another day's run gives others; ``fetched_at`` is the time of the answer in UTC.
+    A request that raises is tried ``attempts`` times and then stored with status 0 and
+    the error's text, which later steps class as malformed. ``fetch`` is shipped to the executors with the job: pass a closure,
     or a function of a module that is installed on them.
     """
     numbered = requests.withColumn(
         "fetch_id",
-        F.lit(first_fetch_id - 1)
-        + F.row_number().over(Window.orderBy("endpoint", "season", "season_type")),
+        F.xxhash64(F.lit(uuid.uuid4().hex), "endpoint", "season", "season_type").bitwiseAND(F.lit(2**63 - 1)),
     )
 
+    def answer(r) -> Response:
+        for attempt in range(1, attempts + 1):
+            try:
+                return fetch(r.endpoint, r.formatted_season, r.season_type_label)
+            except Exception as error:
+                failure = Response(0, f"{type(error).__name__}: {error}")
+                if attempt < attempts:
+                    time.sleep(attempt)
+        return failure
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for r in pdf.itertuples(index=False):
-                response = fetch(r.endpoint, r.formatted_season, r.season_type_label)
+                response = answer(r)
                 rows.append(
                     (
                         int(r.fetch_id), r.endpoint, int(r.season), r.season_type,
-                        dt.datetime.now(), int(response.http_status), response.payload,
+                        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), int(response.http_status), response.payload,
                     )
                 )
             yield pd.DataFrame(rows, columns=[f.name for f in PAYLOAD_SCHEMA.fields])

@@ -21,7 +21,14 @@ from tallyhall.functions.paths import parse_scrape_date, path_key
 from tallyhall.sources.tables import SNAPSHOT_LINE_COLUMNS, SNAPSHOT_SCHEMA, text_schema
 
 PATH_KEYS = ["release_year", "scraped_date"]
-ARCHIVE_SCHEMA = text_schema(*SNAPSHOT_LINE_COLUMNS, *PATH_KEYS)
+
+#: The headings that the scraper gives its files, by the name each column has here.
+SCRAPER_HEADINGS = {
+    "release_group": "Release Group",
+    "worldwide_gross": "Worldwide",
+    "domestic_gross": "Domestic",
+    "foreign_gross": "Foreign",
+}
 
 
 def is_partitioned_archive(spark: SparkSession, path: str) -> bool:
@@ -46,12 +53,20 @@ def scan_snapshot_archive(
     if partitioned is None:
         partitioned = is_partitioned_archive(spark, path)
     if partitioned:
-        df = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", path).parquet(path)
+        stored = spark.read.option("basePath", path).parquet(path).columns
+        names = {c: c if c in stored else SCRAPER_HEADINGS.get(c) for c in SNAPSHOT_LINE_COLUMNS}
+        if absent := [c for c, name in names.items() if name not in stored]:
+            raise ValueError(f"the archive at {path} has no column for {', '.join(absent)}")
+        keys = [k for k in PATH_KEYS if k in stored]
+        df = spark.read.schema(text_schema(*names.values(), *keys)).option("basePath", path).parquet(path)
+        df = df.select(*[F.col(f"`{name}`").alias(c) for c, name in names.items()], *keys, F.col("_metadata.file_path").alias("source_file"))
+        for k in PATH_KEYS:
+            df = df.withColumn(k, F.coalesce(F.col(k), F.lit("")) if k in keys else F.lit(""))
         if year is not None:
             df = df.where(F.col("release_year") == F.lit(year))
         df = df.select(
             *SNAPSHOT_LINE_COLUMNS,
-            F.col("_metadata.file_path").alias("source_file"),
+            "source_file",
             "release_year",
             parse_scrape_date("scraped_date").alias("scraped_date"),
         )
@@ -61,8 +76,8 @@ def scan_snapshot_archive(
         # A necessary condition for the exact key match below, cheap enough to push to the scan.
         df = df.where(F.col("source_file").contains(f"release_year={year}"))
     # The keys are parsed once per chart file, not once per line. There is one file per
-    # release year and scrape day, so the file table is bounded by the calendar and is
-    # broadcast; a bad date in any file still fails the job while that table is built.
+    # release year and scrape day, so Spark broadcasts the file table while it is small;
+    # a bad date in any file still fails the job while that table is built.
     files = df.select("source_file").distinct().select(
         "source_file",
         path_key("source_file", "release_year").alias("release_year"),
@@ -70,7 +85,7 @@ def scan_snapshot_archive(
     )
     if year is not None:
         files = files.where(F.col("release_year") == F.lit(year))
-    keyed = df.join(F.broadcast(files), "source_file")
+    keyed = df.join(files, "source_file")
     return keyed.select(*SNAPSHOT_SCHEMA.fieldNames(), "release_year", "scraped_date")
 
 

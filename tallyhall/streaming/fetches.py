@@ -118,10 +118,13 @@ def run_payload_ingest(
     landed_root: str,
     checkpoint: str,
     files_per_batch: int = 1,
-    first: int = lake.FIRST_SEASON,
-    last: int = lake.CURRENT_SEASON,
+    first: int = -(2**63),
+    last: int = 2**63 - 1,
 ) -> DataFrame:
-    """Land every fetch file now in ``folder`` and return the landed slices (newest version)."""
+    """Land every fetch file now in ``folder`` and return the landed slices (newest version).
+
+    Fetches of every season are landed unless ``first`` or ``last`` bounds them.
+    """
     stream = fetches_stream(spark, folder, files_per_batch)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
