@@ -60,10 +60,10 @@ def scan_snapshot_archive(
         keys = [k for k in PATH_KEYS if k in stored]
         df = spark.read.schema(text_schema(*names.values(), *keys)).option("basePath", path).parquet(path)
         df = df.select(*[F.col(f"`{name}`").alias(c) for c, name in names.items()], *keys, F.col("_metadata.file_path").alias("source_file"))
+        if year is not None:
+            df = df.where(F.col("release_year") == F.lit(year) if "release_year" in keys else F.lit(year == ""))
         for k in PATH_KEYS:
             df = df.withColumn(k, F.coalesce(F.col(k), F.lit("")) if k in keys else F.lit(""))
-        if year is not None:
-            df = df.where(F.col("release_year") == F.lit(year))
         df = df.select(
             *SNAPSHOT_LINE_COLUMNS,
             "source_file",
