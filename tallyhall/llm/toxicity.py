@@ -99,7 +99,7 @@ def train(
     return FactorizationMachine(kinds[chosen], float(values[0][0]), values[1].astype(float), values[2].astype(float))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 4000) -> FactorizationMachine:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 2000) -> FactorizationMachine:
     """Train on the texts of ``docs`` (``id``, ``text``) that ``labels`` (``id``, ``toxic``) marks 0 or 1.
 
     At most ``most_texts`` of either label are used, those that come first by a hash of
@@ -119,8 +119,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 4000) ->
 
     table = texts.mapInArrow(terms, f"id {dict(texts.dtypes)['id']}, toxic int, terms array<int>").toArrow().sort_by("id").combine_chunks()
     lists = table.column("terms").combine_chunks()
-    text = pc.list_parent_indices(lists).to_numpy()
-    return train(lists.flatten().to_numpy().astype(np.int64), text, table.column("toxic").to_numpy().astype(float))
+    text = pc.list_parent_indices(lists).to_numpy().astype(np.int32)
+    return train(lists.flatten().to_numpy(), text, table.column("toxic").to_numpy().astype(float))
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
