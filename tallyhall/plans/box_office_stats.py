@@ -8,7 +8,7 @@ from it or from the cleaned lines with map-side pre-aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.paths import parse_scrape_date, path_key
@@ -105,6 +105,14 @@ def latest_report_rows(report: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def ordered_sum(points: Column | str) -> Column:
+    """Sum of a drafter's points in ascending order, so that it does not depend on how rows were partitioned.
+
+    The list behind it holds one entry per drafted title.
+    """
+    return F.aggregate(F.array_sort(F.collect_list(points)), F.lit(0.0), lambda total, x: total + x)
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 
@@ -245,13 +253,10 @@ def drafter_standings(spark: SparkSession, root: str, year: str = bo.REPORT_YEAR
     report = bo.draft_report(spark, root, year).where(F.col("name").isNotNull())
     latest = latest_report_rows(report, ["name"])
     value = F.coalesce(F.col("value"), F.lit(0))
-    # Points are added in ascending order, so the double sum does not depend on how rows
-    # were partitioned; a drafter's list holds one entry per drafted title.
-    products = F.array_sort(F.collect_list(value.cast("double") * F.col("multiplier").cast("double")))
     per_name = latest.groupBy("name").agg(
         F.count(F.lit(1)).alias("titles"),
         F.sum(value).cast("bigint").alias("total_revenue"),
-        F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x).alias("points"),
+        ordered_sum(value.cast("double") * F.col("multiplier").cast("double")).alias("points"),
     )
     return per_name.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("points").desc())).cast("int"))
 

@@ -223,3 +223,32 @@ def final_gross_forecast(spark: SparkSession, root: str, early_days: int = 28) -
     """
     runs = gross_runs(spark, root, early_days).persist()
     return apply_gross_forecast(fit_gross_forecast(runs), runs)
+
+
+# ---------------------------------------------------------------- scoring projection
+
+
+def projected_points(totals: DataFrame, fade: float = 0.8, prior_games: float = 2.0) -> DataFrame:
+    """Points per game of each player of the latest season, judged by earlier seasons alone.
+
+    ``totals`` has a row per ``PLAYER_ID`` and ``season`` with ``games``, ``pts`` and ``ppg``.
+    A player's past points per game are averaged over games, each season back weighing
+    ``fade`` times the next, and drawn towards the mean of all earlier player seasons as if
+    by ``prior_games`` games. That mean stands for players without a past, and 0 for it in
+    turn when there is no earlier season.
+    """
+    latest = totals.agg(F.max("season")).scalar()
+    dated = totals.withColumn("latest", latest)
+    past = dated.where("season < latest").withColumn("weight", F.pow(F.lit(fade), F.col("latest") - F.col("season") - 1))
+    mean = F.coalesce(past.agg(F.avg("ppg")).scalar(), F.lit(0.0))
+    sums = past.groupBy("PLAYER_ID").agg(F.sum(F.col("weight") * F.col("pts")).alias("pts"), F.sum(F.col("weight") * F.col("games")).alias("games"))
+    players = dated.where("season = latest").select("PLAYER_ID", "season").distinct()
+    known = players.join(sums, "PLAYER_ID", "left").withColumn("mean", mean)
+    drawn = (F.col("pts") + prior_games * F.col("mean")) / (F.col("games") + prior_games)
+    return known.select("PLAYER_ID", "season", F.greatest(F.coalesce(drawn, F.col("mean")), F.lit(0.0)).alias("projected_ppg"))
+
+
+def player_points_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Projected regular-season points per game of the latest season's players."""
+    totals = nba.player_season_totals(spark, root)
+    return projected_points(totals.where("season_type = 'regular_season' and ppg is not null"))
