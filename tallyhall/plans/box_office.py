@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from tallyhall.functions import parse_date_text, parse_float_text, parse_int_text, parse_money
 from tallyhall.functions.render import null_sentinels, render_text
 from tallyhall.operators.keys import exclude_keys
-from tallyhall.sources.grid import write_grid
+from tallyhall.sources.grid import read_grid, write_grid
 from tallyhall.sources.lake import replace_table
 from tallyhall.sources.snapshots import scan_snapshot_archive
-from tallyhall.sources.tables import TableFolder
+from tallyhall.sources.tables import DRAFT_COLUMNS, MANUAL_ADDS_COLUMNS, RATINGS_COLUMNS, RULES_COLUMNS, TableFolder
 
 REPORT_YEAR = "2025"
 
@@ -210,9 +210,28 @@ def draft_report(
 ) -> DataFrame:
     """The league's eleven-column report for one release year (plus the multiplier's rule on request)."""
     t = TableFolder(spark, root)
-    rules = t.rules()
-    base = apply_overrides(spark, root, year, archive)
-    return enrich_report(base, t.draft(), t.ratings(), movie_multipliers(rules), round_multipliers(rules), with_rule)
+    lines = scan_snapshot_archive(spark, archive or t.path("box_office_snapshots"), year=year)
+    return report_of(lines, t.manual_adds(), t.draft(), t.ratings(), t.rules(), year, with_rule)
+
+
+def report_of(
+    lines: DataFrame, manual: DataFrame, draft: DataFrame, ratings: DataFrame, rules: DataFrame, year: str, with_rule: bool = False
+) -> DataFrame:
+    """The report made from archive lines and the league's four sheets."""
+    base = overrides_applied(clean_lines(lines, "int"), type_manual_adds(manual), exclusions(rules), year)
+    return enrich_report(base, draft, ratings, movie_multipliers(rules), round_multipliers(rules), with_rule)
+
+
+def report_from_exports(spark: SparkSession, archive: str, sheets: str, year: str = REPORT_YEAR) -> DataFrame:
+    """The report made from the scraper's own folders and from exported worksheets.
+
+    ``sheets`` holds the text grids ``manual_adds``, ``draft_board``, ``film_ratings`` and
+    ``draft_rules``, each headed by its column names in any order; further columns are
+    ignored, and a column that is missing from a sheet or the archive raises a ValueError.
+    """
+    wanted = {"manual_adds": MANUAL_ADDS_COLUMNS, "draft_board": DRAFT_COLUMNS, "film_ratings": RATINGS_COLUMNS, "draft_rules": RULES_COLUMNS}
+    grids = [read_grid(spark, f"{sheets.rstrip('/')}/{name}", columns) for name, columns in wanted.items()]
+    return report_of(scan_snapshot_archive(spark, archive, year=year, partitioned=True), *grids, year)
 
 
 def report_row_count(spark: SparkSession, root: str, year: str = REPORT_YEAR) -> DataFrame:

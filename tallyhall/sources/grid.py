@@ -7,6 +7,8 @@ cell reads back as '', never NULL, as a worksheet export shows it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,11 @@ _CSV_OPTIONS = {
 }
 
 
-def read_grid(spark: SparkSession, path: str) -> DataFrame:
-    """All-text table named by the grid's header row; blank cells become ''."""
+def read_grid(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """All-text table named by the grid's header row; blank cells become ''.
+
+    With ``columns``, only these are returned, and a ValueError names those that are missing.
+    """
     df = (
         spark.read.options(**_CSV_OPTIONS)
         .option("inferSchema", "false")
@@ -29,7 +34,9 @@ def read_grid(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    return df.select([F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
+    if absent := [c for c in columns or () if c not in df.columns]:
+        raise ValueError(f"the sheet at {path} has no column {', '.join(absent)}")
+    return df.select([F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns or df.columns])
 
 
 def write_grid(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -56,7 +56,7 @@ def scan_snapshot_archive(
         stored = spark.read.option("basePath", path).parquet(path).columns
         names = {c: c if c in stored else SCRAPER_HEADINGS.get(c) for c in SNAPSHOT_LINE_COLUMNS}
         if absent := [c for c, name in names.items() if name not in stored]:
-            raise ValueError(f"the archive at {path} has no column for {', '.join(absent)}")
+            raise ValueError(f"the archive at {path} has no column {', '.join(SCRAPER_HEADINGS[c] for c in absent)}")
         keys = [k for k in PATH_KEYS if k in stored]
         df = spark.read.schema(text_schema(*names.values(), *keys)).option("basePath", path).parquet(path)
         df = df.select(*[F.col(f"`{name}`").alias(c) for c, name in names.items()], *keys, F.col("_metadata.file_path").alias("source_file"))
