@@ -16,7 +16,7 @@ from tallyhall.streaming.versions import VersionWriter, latest_version, write_ve
 log = logging.getLogger(__name__)
 
 
-def fetches_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def fetches_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """API fetch rows from a folder of Parquet files, read as a stream in file order."""
     return spark.readStream.schema(PAYLOAD_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -39,7 +39,7 @@ def fetch_counts_state(fetches: DataFrame) -> DataFrame:
     )
 
 
-def run_fetch_counts(spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def run_fetch_counts(spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
     state = fetch_counts_state(fetches_stream(spark, folder, files_per_batch))
     query = (
         state.writeStream.outputMode("complete")
@@ -117,7 +117,7 @@ def run_payload_ingest(
     paths: lake.LakePaths,
     landed_root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     first: int = -(2**63),
     last: int = 2**63 - 1,
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from tallyhall.sources.tables import SNAPSHOT_SCHEMA
 from tallyhall.streaming.versions import VersionWriter, latest_version
 
 
-def lines_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def lines_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Snapshot lines from a folder of Parquet files, read as a stream."""
     raw = spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
     return raw.withColumn("release_year", path_key("source_file", "release_year")).withColumn(
@@ -48,7 +48,7 @@ def latest_gross_state(lines: DataFrame) -> DataFrame:
 
 
 def run_latest_gross(
-    spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Process every file now in ``folder``, resuming from ``checkpoint``, and return the newest result.
 

@@ -36,7 +36,7 @@ def test_latest_gross_stream_survives_a_restart(spark, sf0001, tmp_path):
 def test_fetch_counts_stream_counts_each_fetch_once(spark, sf001, tmp_path):
     p = TableFolder(spark, sf001).payloads()
     p.repartition(4).write.parquet(str(tmp_path / "in"))
-    result = fetches.run_fetch_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    result = fetches.run_fetch_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt"), files_per_batch=2)
     catalog = lake.fetch_catalog(p)
     assert result.agg(F.sum("fetches")).first()[0] == catalog.count()
     assert result.where("usable + empty + malformed != fetches").count() == 0
@@ -55,7 +55,7 @@ def test_late_fetch_never_replaces_a_newer_one(spark, tmp_path):
     for i, row in enumerate([new, old]):
         spark.createDataFrame([row], PAYLOAD_SCHEMA).coalesce(1).write.parquet(str(inbox / f"chunk={i}"))
     paths = lake.LakePaths(str(tmp_path / "lake"), str(tmp_path / "q"))
-    landed = fetches.run_payload_ingest(spark, str(inbox / "*"), paths, str(tmp_path / "landed"), str(tmp_path / "ckpt"))
+    landed = fetches.run_payload_ingest(spark, str(inbox / "*"), paths, str(tmp_path / "landed"), str(tmp_path / "ckpt"), files_per_batch=1)
     assert bag(landed) == [("teamgamelogs", "teamgamelogs/season=2024/season_type=playoffs", 2, 1)]
     table = spark.read.parquet(paths.table(lake.TEAM_GAME_LOGS))
     assert [r["PTS"] for r in table.collect()] == [100]
