@@ -100,16 +100,23 @@ def train(texts: pa.Array, labels: list[str], steps: int = 500, seed: int = 3) -
     return ByteNetwork(known, *values)
 
 
-def fit_language_network(labelled: DataFrame, most_texts: int = 1000) -> ByteNetwork:
+def fit_language_network(labelled: DataFrame, most_texts: int = 1000, excerpts: int = 80) -> ByteNetwork:
     """Train on ``labelled`` rows of ``id``, ``text`` and ``lang``, at most ``most_texts`` of each language.
 
     The rows are those that come first by a hash of their id, so the sample is bounded
-    and does not depend on the order of the input. Rows without text or language are left out.
+    and does not depend on the order of the input. Texts longer than ``excerpts`` windows
+    are represented by so many, spread evenly from their beginning to their end. Rows
+    without text or language are left out.
     """
     usable = labelled.where("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = usable.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= most_texts)
-    sample = usable.join(F.broadcast(chosen.select("id").distinct()), "id").select(F.substring("text", 1, 20_000).alias("text"), "lang", "id")
+    spread = F.transform(
+        F.sequence(F.lit(0), F.lit(excerpts - 1)),
+        lambda k: F.col("text").substr((k * (F.length("text") - WINDOW) / max(1, excerpts - 1)).cast("int") + 1, F.lit(WINDOW)),
+    )
+    text = F.when(F.length("text") > excerpts * WINDOW, F.array_join(spread, " ")).otherwise(F.col("text"))
+    sample = usable.join(F.broadcast(chosen.select("id").distinct()), "id").select(text.alias("text"), "lang", "id")
     table = sample.toArrow().sort_by([("id", "ascending"), ("lang", "ascending")])
     return train(table.column("text"), table.column("lang").to_pylist())
 
