@@ -3,6 +3,10 @@
 Stages take ``(spark, docs, root)`` and return a DataFrame; all but the last return the
 columns of ``documents``. Between stages the result is written as Parquet and read again,
 so a lost executor never costs more than the stage that was running.
+
+Documents are told apart by ``doc_id``: rows without one go in the first stage, and rows
+repeated under one stay together. A NULL source is a source of its own, and columns that
+``documents`` has besides its usual ones are carried along.
 """
 
 from __future__ import annotations
@@ -43,9 +47,9 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mixture of sources takes it."""
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
     times = mix_sources(docs.select(F.col("doc_id").alias("id"), "source", size.alias("size")), alternating_weights(docs))
-    taken = times.where("times > 0").select(F.col("id").alias("doc_id"), "times").dropDuplicates(["doc_id"])
-    repeated = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
-    return repeated.select(docs.columns)
+    taken = times.where("times > 0").select(F.col("id").alias("doc_id"), F.col("times").cast("int").alias("times")).dropDuplicates(["doc_id"])
+    repeats = taken.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc_id")
+    return docs.join(repeats, "doc_id").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
