@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhall.llm.fill_in_middle import fill_in_middle
 from tallyhall.llm.html_text import main_text
 from tallyhall.llm.language_id import fit_language_network, name_languages
 from tallyhall.llm.ngram_join import similar_texts
@@ -116,3 +117,9 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     found = nearest_vectors(table(spark, root, "embeddings"), "vec_id % 100 = 0")
     return found.withColumnRenamed("id", "vec_id").select("query_id", "rank", "vec_id", "score")
+
+
+def documents_with_middles_moved(spark: SparkSession, root: str) -> DataFrame:
+    """Form, lengths and digests of every document, half of them rearranged with their middle last."""
+    docs = table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
+    return fill_in_middle(docs, with_text=False).withColumnRenamed("id", "doc_id").drop("output")
