@@ -8,9 +8,15 @@ is left in them and every text can be had back exactly.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.llm.rows import map_rows
+
 TURN, TEXT, MORE, END = "<turn>", "<text>", "<more>", "</turn>"
 
 _CONTROL = r"<(?=turn>|text>|more>|/turn>)"
@@ -101,3 +107,35 @@ def read_turns(formatted: Column) -> Column:
 def learned_texts(formatted: Column, loss_spans: Column) -> Column:
     """The texts under the loss mask, as they were before formatting."""
     return F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"].cast("int") + 1, span["length"].cast("int"))))
+
+
+def digest_conversations(turns: DataFrame) -> DataFrame:
+    """Format every conversation, read it back and digest what was found.
+
+    Takes the table of ``format_conversations`` and returns one row per ``id``: the number
+    of turns, the digest of their roles and texts (each followed by a line end), length and
+    digest of all text under the loss mask, and the length of the formatted text.
+
+    A digest runs over a whole conversation, so its parts are sent to one task, which reads
+    them one after another and holds one at a time.
+    """
+    found = format_conversations(turns.repartition("id")).select(
+        "id", "part", F.length("formatted").cast("long").alias("chars"),
+        read_turns(F.col("formatted")).alias("turns"), learned_texts(F.col("formatted"), F.col("loss_spans")).alias("learned"),
+    )
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    parts = found.select("id", "part", F.size("turns").alias("n"), lines.alias("lines"), F.array_join("learned", "").alias("learned"), "chars")
+
+    def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, mine in groupby(rows, key=lambda row: row[0]):
+            n = loss = chars = 0
+            all_turns, all_learned = hashlib.sha256(), hashlib.sha256()
+            for _, _, turns_here, text, learned, chars_here in mine:
+                n, loss, chars = n + turns_here, loss + len(learned), chars + chars_here
+                all_turns.update(text.encode())
+                all_learned.update(learned.encode())
+            yield key, n, all_turns.hexdigest(), loss, all_learned.hexdigest(), chars
+
+    kind = turns.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return map_rows(parts.sortWithinPartitions("id", "part"), digests, schema)

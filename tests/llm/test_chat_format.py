@@ -1,11 +1,12 @@
 """Formatted conversations read back, on chat turns made up for the tests."""
 
+import hashlib
 import random
 from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from tallyhall.llm.chat_format import format_conversations, learned_texts, read_turns
+from tallyhall.llm.chat_format import digest_conversations, format_conversations, learned_texts, read_turns
 
 PIECES = ["<turn>", "</turn>", "<text>", "<more>", "\\", "<", "\\\\", "<\\/turn>", "/turn>", "text>", "é😀", "\n", " ", "hello", ">", "$1"]
 
@@ -47,3 +48,15 @@ def test_long_conversations_in_parts_and_empty_tables(spark):
     same = read_back(spark, [(1, t, "user", str(t)) for t in range(500)], part_turns=1000)
     assert len(list(groupby(same[0]["turns"], key=lambda t: t["role"]))) == 1 and len(same[0]["turns"]) == 500
     assert read_back(spark, []) == []
+
+
+def test_digests_of_whole_conversations(spark):
+    rows = [(i, t, "assistant" if t % 2 else "user", f"<more>{t}\\") for i in range(5) for t in range(i * 100)]
+    turns = spark.createDataFrame(rows, "id long, turn long, role string, text string")
+    got = {r["id"]: tuple(r)[1:5] for r in digest_conversations(turns).collect()}
+    for i in range(1, 5):
+        mine = [r for r in rows if r[0] == i]
+        learned = "".join(x for *_, r, x in mine if r == "assistant")
+        lines = "".join(f"{r}\n{x}\n" for *_, r, x in mine)
+        assert got[i] == (len(mine), hashlib.sha256(lines.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    assert digest_conversations(turns.where("id < 0")).collect() == []
