@@ -35,19 +35,25 @@ _STATES = ("", "s", "u", "a")
 _SOUND = ("", "a")
 _NEXT = {"": "u", "s": "u", "u": "a", "a": "u"}
 _ROLES = {"u": "user", "a": "assistant"}
-_BLOCK = 32
+_BLOCK = 12
 _SPACE = " \t\n\x0b\x0c\r"
 
-#: The least that each turn costs, whatever stands around it.
+#: The least that each turn costs, whatever stands around it, and where no user or
+#: assistant turn may be left.
 _LEAST = {GONE: 4, "s": 0, "u": 0, "a": 0, OTHER: 3, "S": 3, "U": 3, "A": 3, "O": 4}
+_LEAST_EARLY = dict.fromkeys(_LEAST, 4) | {"s": 0, "S": 3}
 
 
 @lru_cache(maxsize=1 << 16)
 def cheapest_edits(turns: str, before: str, ends: tuple[str, ...]) -> tuple[int, str] | None:
     """Cost and initials of the cheapest edits that lead from state ``before`` to one of ``ends``."""
+    early = not {"u", "a"} & {*ends}
+    if early and (before not in ("", *ends) or ends == ("s",) != before and "s" not in turns.lower()):
+        return None
+    costs = _LEAST_EARLY if early else _LEAST
     least = [0]
     for turn in reversed(turns):
-        least.append(least[-1] + _LEAST[turn])
+        least.append(least[-1] + costs[turn])
     least.reverse()
     failed: dict[tuple[int, str], int] = {}
     path: list[str] = []
