@@ -19,6 +19,7 @@ from tallyhall.functions import parse_date_text, parse_float_text, parse_int_tex
 from tallyhall.functions.render import null_sentinels, render_text
 from tallyhall.operators.keys import exclude_keys
 from tallyhall.sources.grid import read_grid, write_grid
+from tallyhall.sources.increments import lines_kept_current
 from tallyhall.sources.lake import replace_table
 from tallyhall.sources.snapshots import scan_snapshot_archive
 from tallyhall.sources.tables import DRAFT_COLUMNS, MANUAL_ADDS_COLUMNS, RATINGS_COLUMNS, RULES_COLUMNS, TableFolder
@@ -234,6 +235,18 @@ def report_from_exports(spark: SparkSession, archive: str, sheets: str, year: st
     return report_of(scan_snapshot_archive(spark, archive, year=year, partitioned=True), *grids, year)
 
 
+def report_from_new_files(
+    spark: SparkSession, archive: str, state: str, sheets: TableFolder, year: str = REPORT_YEAR
+) -> tuple[DataFrame, int]:
+    """The report on the whole archive, reading only chart files that are new or changed since the last run.
+
+    ``state`` is a folder that the runs share. The sheets are applied anew to all lines.
+    Returns the report and the number of files read.
+    """
+    lines, files_read = lines_kept_current(spark, archive, state, year)
+    return report_of(lines, sheets.manual_adds(), sheets.draft(), sheets.ratings(), sheets.rules(), year), files_read
+
+
 def report_row_count(spark: SparkSession, root: str, year: str = REPORT_YEAR) -> DataFrame:
     """One row: the number of report rows, repeats counted."""
     return draft_report(spark, root, year).agg(F.count(F.lit(1)).alias("rows"))

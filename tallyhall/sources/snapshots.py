@@ -14,6 +14,8 @@ as a string predicate on ``source_file``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,22 +45,25 @@ def is_partitioned_archive(spark: SparkSession, path: str) -> bool:
 
 
 def scan_snapshot_archive(
-    spark: SparkSession, path: str, year: str | None = None, partitioned: bool | None = None
+    spark: SparkSession, path: str, year: str | None = None, partitioned: bool | None = None, files: Sequence[str] | None = None
 ) -> DataFrame:
     """Every snapshot line with ``source_file`` and the ``release_year`` and ``scraped_date`` its path encodes.
 
+    ``files`` names the only files of a partitioned archive to read; by default all are read.
+
     ``release_year`` is text ('' when the path has no such key); ``scraped_date`` is a
     ``timestamp_ntz`` at midnight, parsed strictly so that a bad date fails the job.
     """
     if partitioned is None:
         partitioned = is_partitioned_archive(spark, path)
     if partitioned:
-        stored = spark.read.option("basePath", path).parquet(path).columns
+        paths = [path] if files is None else list(files)
+        stored = spark.read.option("basePath", path).parquet(*paths).columns
         names = {c: c if c in stored else SCRAPER_HEADINGS.get(c) for c in SNAPSHOT_LINE_COLUMNS}
         if absent := [c for c, name in names.items() if name not in stored]:
             raise ValueError(f"the archive at {path} has no column {', '.join(SCRAPER_HEADINGS[c] for c in absent)}")
         keys = [k for k in PATH_KEYS if k in stored]
-        df = spark.read.schema(text_schema(*names.values(), *keys)).option("basePath", path).parquet(path)
+        df = spark.read.schema(text_schema(*names.values(), *keys)).option("basePath", path).parquet(*paths)
         df = df.select(*[F.col(f"`{name}`").alias(c) for c, name in names.items()], *keys, F.col("_metadata.file_path").alias("source_file"))
         if year is not None:
             df = df.where(F.col("release_year") == F.lit(year) if "release_year" in keys else F.lit(year == ""))
