@@ -6,10 +6,11 @@ parsing rules as the report, so that an audit and the report never disagree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions import money_outcome, parse_date_text, parse_float_text, parse_int_text
+from tallyhall.operators.near_text import nearest_texts
 from tallyhall.plans import box_office as bo
 from tallyhall.sources.tables import MONEY_COLUMNS, SNAPSHOT_SCHEMA, TableFolder
 
@@ -155,3 +156,21 @@ def rules_effect(spark: SparkSession, root: str, year: str = bo.REPORT_YEAR) ->
         .cast("bigint")
     )
     return joined.select("type", "value", "multiplier", affected.alias("affected_rows"))
+
+
+def suggest_titles(titles: DataFrame, lines: DataFrame, most_edits: int = 3) -> DataFrame:
+    """The scraped titles that each typed title may mean: the nearest, whatever their case and outer spaces.
+
+    ``titles`` has ``typed_title``; ``lines`` are snapshot lines. Every title at the smallest
+    distance is listed as scraped. A title without one within ``most_edits`` characters
+    keeps a row with NULLs; blank ones are left out.
+    """
+    typed = titles.select("typed_title").distinct().withColumn("text", _plain("typed_title")).where("text != ''")
+    scraped = lines.select(F.col("release_group").alias("scraped_title")).distinct().withColumn("nearest", _plain("scraped_title")).where("nearest != ''")
+    found = nearest_texts(typed.select("text").distinct(), scraped.select(F.col("nearest").alias("text")).distinct(), most_edits)
+    matches = found.join(scraped, "nearest").select("text", "scraped_title", "distance")
+    return typed.join(matches, "text", "left").select("typed_title", "scraped_title", "distance")
+
+
+def _plain(title: str) -> Column:
+    return F.lower(F.regexp_replace(title, r"(?U)^\s+|\s+$", ""))
