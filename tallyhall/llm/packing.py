@@ -20,6 +20,9 @@ from tallyhall.sources.scratch import staged
 #: How byte-level BPE vocabularies of 50,257 ids split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts that stand for one id of their own, whatever is around them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 #: Where that pattern always splits: before a single space between two other characters.
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 
@@ -40,9 +43,13 @@ class WordTokenizer:
         merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}).encode_ordinary
         self._known: dict[str, bytes] = {}
+        self._special = {token: array("I", [i]).tobytes() for token, i in SPECIAL_TOKENS.items()}
 
     def ids(self, text: str) -> bytes:
         """The text's ids as native 32-bit integers."""
+        for token, its_id in self._special.items():
+            if token in text:
+                return its_id.join(map(self.ids, text.split(token)))
         words = _BETWEEN_WORDS.split(text)
         known = self._known
         try:

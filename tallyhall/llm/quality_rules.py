@@ -52,31 +52,25 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _repeated_window_words(words: Column) -> Column:
     """Words of a list that lie in a run of three words which occurs twice or more in it.
 
-    Each run is one number: the high bits of its hash, and its place in the low bits, as
-    few as the list needs. Sorted, equal runs stand side by side.
+    Each run is its hash and its place. Sorted, equal runs stand side by side.
     """
-    high = -F.pow(F.lit(2.0), F.length(F.bin(F.size(words)))).cast("long")
-    last = F.size(words) - 2
-
-    def runs(mask: Column) -> Column:
-        hashed = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(mask).bitwiseOR(i))
-        return F.sort_array(F.slice(hashed, 1, F.greatest(last, F.lit(0))))
-
-    def covered(mask: Column) -> Column:
-        def starts(s: Column) -> Column:
-            def repeats(x: Column, i: Column) -> Column:
-                same = [F.get(s, k).bitwiseXOR(x).bitwiseAND(mask) == 0 for k in (i - 1, i + 1)]
-                return F.coalesce(same[0], F.lit(False)) | F.coalesce(same[1], F.lit(False))
+    hashed = F.transform(
+        words, lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("run"), i.cast("long").alias("place"))
+    )
+    runs = F.sort_array(F.slice(hashed, 1, F.greatest(F.size(words) - 2, F.lit(0))))
 
-            return F.sort_array(F.transform(F.filter(s, repeats), lambda x: x.bitwiseAND(F.bitwise_not(mask))))
+    def starts(s: Column) -> Column:
+        def repeats(x: Column, i: Column) -> Column:
+            same = [F.get(s, k)["run"] == x["run"] for k in (i - 1, i + 1)]
+            return F.coalesce(same[0], F.lit(False)) | F.coalesce(same[1], F.lit(False))
 
-        def words_in(p: Column) -> Column:
-            new = F.transform(p, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(p, i + 1) - x, F.lit(3))))
-            return F.aggregate(new, F.lit(0).cast("long"), lambda total, x: total + x)
+        return F.sort_array(F.transform(F.filter(s, repeats), lambda x: x["place"]))
 
-        return _let(runs(mask), lambda s: _let(starts(s), words_in))
+    def words_in(p: Column) -> Column:
+        new = F.transform(p, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(p, i + 1) - x, F.lit(3))))
+        return F.aggregate(new, F.lit(0).cast("long"), lambda total, x: total + x)
 
-    return _let(high, covered)
+    return _let(runs, lambda s: _let(starts(s), words_in))
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

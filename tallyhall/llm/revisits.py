@@ -46,7 +46,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     * ``missing``: no earlier full response; nothing is filled in
 
     A revisit without validators takes the response as it is. Revisits without an address
-    or time are ``missing``; header names count in lower case. Revisits without an id take no part,
+    or time are ``missing``, and responses without one answer none; header names count in lower case. Revisits without an id take no part,
     and rows repeated under one id count once. Other columns are ignored.
 
     The search runs over hours: in the revisit's own hour by a window, before it by the
@@ -57,14 +57,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "record_id", canonical_url(F.col("url")).alias("url"), F.unix_micros(F.col("time").cast("timestamp")).alias("at"), "kind",
         ((F.col("kind") == "response") & (F.col("status") == 200)).alias("full"), _lower_names(F.col("headers")).alias("headers"),
     ).withColumn("hour", F.floor(F.col("at") / _HOUR))
+    placed = F.col("url").isNotNull() & F.col("at").isNotNull()
     tag = lambda h: F.regexp_replace(h["etag"], "^W/", "")
     seen = known.select(
         "record_id", "url", "at", "hour", "kind",
-        F.when(F.col("full"), F.struct("at", "record_id", tag(F.col("headers")).alias("etag"), F.col("headers")["last-modified"].alias("modified")))
+        F.when(F.col("full") & placed, F.struct("at", "record_id", tag(F.col("headers")).alias("etag"), F.col("headers")["last-modified"].alias("modified")))
         .alias("response"),
         tag(F.col("headers")).alias("etag"), F.col("headers")["last-modified"].alias("modified"),
+        F.when(~placed, F.col("record_id")).alias("alone"),
     )
-    earlier = Window.partitionBy("url", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("url", "hour", "alone").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     revisits = seen.withColumn("in_hour", F.max("response").over(earlier)).where("kind = 'revisit'").drop("response")
     hours = seen.where("url is not null and hour is not null").groupBy("url", "hour").agg(F.max("response").alias("last"))
     before = Window.partitionBy("url").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,13 +16,12 @@ def plain():
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
     return lambda text: [*t.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def test_pieces_hold_the_ids_and_fill_sequences_without_gaps(spark, plain, made_up_words):
     texts = {i: " ".join(made_up_words(i, 10 + i * 7 % 900)) for i in range(200)}
-    texts |= {300: None, 301: "", 302: "  two  spaces \n\n and\tthe rest's end ", 303: "<|endoftext|> it's 12 o’clock  x　 y \x1c z\x85 q", 304: "long " * 9000}
+    texts |= {300: None, 301: "", 302: "  two  spaces \n\n and\tthe rest's end ", 303: "<|endoftext|> it's <|endoftext|><|endoftext|>\n <|endoftext"  + "|>  12 o’clock  x　 y \x1c z\x85 q", 304: "long " * 9000}
     rows = [(i, t, 5) for i, t in texts.items()] + [(300, None, 5), (None, "no id", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length int")
     got = pack_documents(docs, RANKS, with_ids=True).collect()

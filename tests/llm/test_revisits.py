@@ -27,12 +27,16 @@ def test_latest_earlier_response_with_the_same_validators(spark):
         (9, url, -5, "revisit", 304, {}, None),
         (10, None, 5, "revisit", 304, {}, None),
         (11, url, None, "revisit", 304, {}, None),
+        (12, None, 1, "response", 200, {}, "of no address"),
+        (13, url, None, "response", 200, {}, "of no time"),
+        (14, None, None, "response", 200, {}, "of neither"),
+        (15, None, None, "revisit", 304, {}, None),
     ])
     assert got[2] == ("resolved", 1, {"etag": 'W/"a"', "content-length": "3", "date": "new", "x": "1"}, "one")
     assert got[3][:2] == got[5][:2] == ("resolved", 1)
     assert got[6] == ("changed", None, None, None)
     assert got[7] == ("resolved", 4, {"etag": '"b"'}, "two")
-    assert {k: v[0] for k, v in got.items() if k > 8} == {9: "missing", 10: "missing", 11: "missing"}
+    assert {k: v[0] for k, v in got.items() if k > 8} == dict.fromkeys([9, 10, 11, 15], "missing")
 
 
 def test_against_a_plain_search_and_empty_tables(spark):
