@@ -73,7 +73,7 @@ def similar_texts(
     linked documents, copies included.
 
     Documents without words (NULL, empty or blank text) have no links and form classes of
-    their own. Rows without an id take no part; rows repeated under one id count once.
+    their own. Rows without an id take no part; of rows repeated under one id, one text counts, the same throughout.
     Other columns are ignored.
 
     Documents with equal sets are reduced to one representative first. Representatives
@@ -127,12 +127,10 @@ def _sketcher(n: int, bands: int, rows: int):
             sizes = np.diff(first)
             some = np.flatnonzero(sizes)
             ids = piece.column("id").to_numpy()
-            keys = np.stack([mix(ids.astype(np.uint64)), ~ids.astype(np.uint64)])  # of texts without words: all differ
+            keys = _set_keys(grams, first, ids)
             banded = np.zeros((len(some), bands), dtype=np.uint64)
             if len(some):
                 at = first[some]
-                keys[0, some] = np.add.reduceat(grams, at)
-                keys[1, some] = np.add.reduceat(mix(grams ^ np.uint64(77)), at)
                 for b in range(bands):
                     for r in range(rows):
                         least = np.minimum.reduceat(grams * factors[b * rows + r], at)
@@ -170,10 +168,8 @@ def _verified(texts: DataFrame, sketches: DataFrame, same: DataFrame, clusters:
     )
 
     def verify(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("id", "ascending"), ("text", "ascending")])
+        table = _one_text_each(table, n)
         ids = table.column("id").to_numpy()
-        new = np.append(True, ids[1:] != ids[:-1])
-        table, ids = table.filter(pa.array(new)), ids[new]
         linked = _linked(table.column("text"), n, similarity)
         block = table.column("block").to_numpy()
         if table.column("a")[0].as_py() != table.column("b")[0].as_py():
@@ -192,6 +188,26 @@ def _verified(texts: DataFrame, sketches: DataFrame, same: DataFrame, clusters:
     return rows.groupBy("cluster", "a", "b").applyInArrow(verify, "id long, partners long, label long")
 
 
+def _one_text_each(table: pa.Table, n: int) -> pa.Table:
+    """One row per id, ordered by id: of different texts, the one with the least set key."""
+    ids = table.column("id").to_numpy()
+    if len(np.unique(ids)) == len(ids):
+        return table.sort_by("id")
+    keys = np.concatenate([_set_keys(*ngram_sets(piece.column("text"), n), piece.column("id").to_numpy()) for piece in slices(table.to_batches(), "text")], axis=1)
+    order = np.lexsort((keys[1].view(np.int64), keys[0].view(np.int64), ids))
+    return table.take(order[np.append(True, np.diff(ids[order]) != 0)])
+
+
+def _set_keys(grams: np.ndarray, first: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Two hashes of each text's n-gram set; those of texts without words all differ."""
+    keys = np.stack([mix(ids.astype(np.uint64)), ~ids.astype(np.uint64)])
+    some = np.flatnonzero(np.diff(first))
+    if len(some):
+        keys[0, some] = np.add.reduceat(grams, first[some])
+        keys[1, some] = np.add.reduceat(mix(grams ^ np.uint64(77)), first[some])
+    return keys
+
+
 def _linked(texts: pa.ChunkedArray, n: int, similarity: float) -> np.ndarray:
     """Which pairs of the texts are similar, as a matrix; the diagonal is false."""
     grams, first = ngram_sets(texts, n)

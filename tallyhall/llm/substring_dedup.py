@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.words import Words, mix, slices
+from tallyhall.sources.scratch import staged
 
 
 def difference_cover(period: int) -> list[int]:
@@ -36,7 +37,8 @@ def drop_repeated_passages(
     separated by white space and compared as they are; runs are judged on the texts as
     given, not on what is left of them. Returns ``(id, n_words, n_removed, text)`` per row
     that has an id, with what is left of the text in its own white space. A NULL text
-    stays NULL and has no words. Rows repeated under one id are not copies of each other.
+    stays NULL and has no words. Different texts under one id count as parts of one
+    document, in the order of a hash of theirs; equal rows are not copies of each other.
     Other columns are ignored.
 
     Only runs of ``length - period + 1`` words that start at a difference cover modulo
@@ -49,6 +51,7 @@ def drop_repeated_passages(
     if not 1 <= period <= length:
         raise ValueError("the period must lie between 1 and the length")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
+    texts = _with_bases(texts)
     buckets = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = "bucket int, keys array<long>, ids array<long>, places array<int>"
 
@@ -64,6 +67,23 @@ def drop_repeated_passages(
     return texts.join(repeats, "id", "left").mapInArrow(_cut(length), "id long, n_words long, n_removed long, text string")
 
 
+def _with_bases(texts: DataFrame) -> DataFrame:
+    """Add ``base``, the place in its document at which each text begins.
+
+    It is 0 unless an id has several different texts: these lie one behind the other, so a
+    place belongs to one of them only. There is room for 2**31 characters under one id.
+    """
+    repeated = texts.groupBy("id").count().where("count > 1")
+    version = F.xxhash64("text").alias("version")
+    versions = texts.join(repeated, "id", "left_semi").select("id", version, F.coalesce(F.length("text"), F.lit(0)).alias("room")).distinct()
+    before = Window.partitionBy("id").orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
+    bases = staged(versions.select("id", "version", F.sum("room").over(before).alias("base")).where("base > 0"), "bases")
+    if bases.isEmpty():
+        return texts.withColumn("base", F.lit(0).cast("long"))
+    placed = texts.withColumn("version", version).join(bases, ["id", "version"], "left")
+    return placed.select("id", "text", F.coalesce("base", F.lit(0)).cast("long").alias("base"))
+
+
 def _unpacked(packed: DataFrame) -> DataFrame:
     """One row per hash, dealt out by bucket. Lists travel at little more than half the size of such rows."""
     rows = packed.repartition("bucket").select("bucket", F.explode(F.arrays_zip("keys", "ids", "places")).alias("x"))
@@ -107,7 +127,7 @@ def _anchors(width: int, period: int, buckets: int):
             for piece in slices([batch], "text"):
                 h, text, place = Words(piece.column("text")).windows(width)
                 on = covered[place % period]
-                parts.append((h[on], piece.column("id").to_numpy()[text[on]], place[on]))
+                parts.append((h[on], piece.column("id").to_numpy()[text[on]], place[on] + piece.column("base").to_numpy()[text[on]]))
             yield _settled(*_joined(parts), buckets, all_known=True)
 
     return anchors
@@ -121,14 +141,14 @@ def _runs(length: int, period: int, buckets: int):
             parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for piece in slices([batch], "text"):
                 words = Words(piece.column("text"))
-                text, anchor = _flat(piece.column("anchors"))
+                text, anchor = _own(piece, "anchors", words)
                 near = np.zeros(len(words.starts) + 1, dtype=np.int64)  # +1 where a stretch of starts begins, -1 behind it
                 at = words.first[text] + anchor
                 np.add.at(near, np.maximum(at - period + 1, words.first[text]), 1)
                 np.add.at(near, at + 1, -1)
                 h, text, place = words.windows(length)
                 on = np.cumsum(near)[words.first[text] + place] > 0
-                parts.append((h[on], piece.column("id").to_numpy()[text[on]], place[on]))
+                parts.append((h[on], piece.column("id").to_numpy()[text[on]], place[on] + piece.column("base").to_numpy()[text[on]]))
             yield _settled(*_joined(parts), buckets, all_known=False)
 
     return runs
@@ -140,7 +160,7 @@ def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
             words = Words(piece.column("text"))
-            text, place = _flat(piece.column("repeats"))
+            text, place = _own(piece, "repeats", words)
             edges = np.zeros(len(words.starts) + 1, dtype=np.int64)
             np.add.at(edges, words.first[text] + place, 1)
             np.add.at(edges, words.first[text] + place + length, -1)
@@ -160,9 +180,13 @@ def _cut(length: int):
     return cut
 
 
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all lists, each with the row it stands in."""
-    return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy().astype(np.int64)
+def _own(piece: pa.RecordBatch, column: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The places in a column of lists that lie in the row's own text, each with its row and counted from the text's first word."""
+    lists = piece.column(column)
+    row = pc.list_parent_indices(lists).to_numpy()
+    place = lists.flatten().to_numpy().astype(np.int64) - piece.column("base").to_numpy()[row]
+    own = (place >= 0) & (place < words.counts[row])
+    return row[own], place[own]
 
 
 def _without(words: Words, d: int, gone: np.ndarray) -> str:

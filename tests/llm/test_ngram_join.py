@@ -50,6 +50,17 @@ def test_large_groups_are_compared_in_blocks(spark, made_up_words):
     assert {(x.class_id, x.n_links) for x in similar_texts(docs).collect()} == {(0, 1499)}
 
 
+def test_of_two_texts_under_one_id_one_counts_throughout(spark, made_up_words):
+    """Whichever text of an id counts, it has a near copy, so there is always one link."""
+    rows = []
+    for k in range(12):
+        a, b = made_up_words(2 * k, 80), made_up_words(2 * k + 1, 80)
+        rows += [(10 * k, a), (10 * k, b), (10 * k + 1, [*a, "more"]), (10 * k + 2, [*b, "more"])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    links = {x.id: x.n_links for x in similar_texts(docs).collect()}
+    assert all(links[10 * k] == 1 == links[10 * k + 1] + links[10 * k + 2] for k in range(12))
+
+
 def test_empty_table(spark):
     assert similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

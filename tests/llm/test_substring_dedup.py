@@ -49,6 +49,15 @@ def test_rows_repeated_under_one_id_and_empty_tables(spark, made_up_words):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id(spark, made_up_words):
+    a, b, c, short, late = (made_up_words(k, 100) for k in range(5))
+    rows = [(1, a), (2, [*short[:3]]), (2, [*b[:40], *a[10:40]]), (2, [*c[:30], *a[50:80], *c[30:]]), (3, late), (4, [*c[:25], *late[:19]]), (2, None)]
+    docs = spark.createDataFrame([(i, " ".join(w) if w else None) for i, w in rows], "doc_id long, text string").coalesce(1)
+    got = sorted((x.id, (x.text or "").rstrip(), x.n_words, x.n_removed) for x in drop_repeated_passages(docs).collect())
+    left = [(1, a, 0), (2, [], 0), (2, short[:3], 0), (2, b[:40], 30), (2, c, 30), (3, late, 0), (4, late[:19], 25)]
+    assert got == sorted((i, " ".join(w), len(w) + n, n) for i, w, n in left)
+
+
 def test_cover_reaches_all_differences():
     assert difference_cover(13) == [0, 1, 3, 9]
     for period in range(1, 12):
