@@ -12,7 +12,7 @@ Functions that take ``(spark, root, ...)`` read the input tables from a folder o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions import parse_date_text, parse_float_text, parse_int_text, parse_money
@@ -267,3 +267,23 @@ def publish_report(
     stored = spark.table(name)
     write_grid(stored, grid_path)
     return stored.count()
+
+
+def publish_with_counts(report: DataFrame, grid_path: str, table_name: str, table_path: str | None = None) -> DataFrame:
+    """Publish as ``publish_report`` does, and return the rows, NULL and blank cells of each published column.
+
+    The counts are observed while the table is written, so they are those of the very rows
+    that were published and cost no second pass.
+    """
+    rendered = render_report(report)
+    cells = {
+        kind: [F.count(F.when(test(F.col(c)), 1)).alias(f"{kind}_{c}") for c in rendered.columns]
+        for kind, test in {"nulls": lambda c: c.isNull(), "blanks": lambda c: c == ""}.items()
+    }
+    written = Observation("published cells")
+    replace_table(rendered.observe(written, F.count(F.lit(1)).alias("rows"), *cells["nulls"], *cells["blanks"]), table_name, table_path)
+    spark = report.sparkSession
+    write_grid(spark.table(table_name), grid_path)
+    seen = written.get
+    rows = [(i, c, seen["rows"], seen[f"nulls_{c}"], seen[f"blanks_{c}"]) for i, c in enumerate(rendered.columns, 1)]
+    return spark.createDataFrame(rows, "position int, column_name string, rows bigint, nulls bigint, blanks bigint")
