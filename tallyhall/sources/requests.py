@@ -32,6 +32,7 @@ from tallyhall.sources.tables import PAYLOAD_SCHEMA
 class Response:
     http_status: int
     payload: str
+    fetch_id: int | None = None
 
 
 # A fetch function receives (endpoint, formatted season such as '2024-25', season type label
