@@ -5,19 +5,22 @@
   of teams, about a thousand games) is one group of ``applyInPandas``, so seasons are
   solved in parallel; the per-season system is tiny and solved exactly with numpy.
 * Elo ratings replay every finished game in date order. Each update depends on all earlier
-  ones, so the replay is sequential by nature. It runs in one task over a compact table of
-  four numbers per game; the number of games is set by the league's schedule (about
-  1,300 a season), not by the size of the lake, which is reduced to one row per game by
-  distributed aggregation first.
+  ones, so the replay is sequential by nature. It goes in steps of bounded size, each a
+  task that streams its games and passes the ratings on, so a lost executor costs one step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.sources.scratch import staged
+
 RATING_SCHEMA = "season bigint, TEAM_ID bigint, rating double, games bigint"
 ELO_SCHEMA = "TEAM_ID bigint, rating double, games bigint"
 
@@ -57,38 +60,56 @@ def margin_ratings(games: DataFrame) -> DataFrame:
     return g.groupBy("season").applyInPandas(solve_season, RATING_SCHEMA)
 
 
-def elo_ratings(games: DataFrame, start: float = 1500.0, k: float = 20.0, home_edge: float = 100.0) -> DataFrame:
+def elo_ratings(
+    games: DataFrame, start: float = 1500.0, k: float = 20.0, home_edge: float = 100.0, most_games: int = 1_000_000
+) -> DataFrame:
     """Final Elo rating and games counted per team after replaying games by date, then GAME_ID.
 
     Home win expectation is ``1 / (1 + 10 ** ((away - home - home_edge) / 400))``; the home
-    team gains ``k * (result - expectation)`` and the away team loses the same.
+    team gains ``k * (result - expectation)`` and the away team loses the same. Games
+    without a date are left out.
+
+    Each replay step takes whole days until ``most_games`` are reached, streams them in
+    order through one task, and hands the teams' ratings to the next step.
     """
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["game_date", "GAME_ID"], kind="mergesort")
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rating: dict[int, float] = {}
         played: dict[int, int] = {}
-        for h, a, s in zip(pdf["home_team_id"], pdf["away_team_id"], pdf["home_won"]):
-            rh, ra = rating.get(h, start), rating.get(a, start)
-            expected = 1.0 / (1.0 + 10.0 ** ((ra - rh - home_edge) / 400.0))
-            delta = k * (s - expected)
-            rating[h] = rh + delta
-            rating[a] = ra - delta
-            played[h] = played.get(h, 0) + 1
-            played[a] = played.get(a, 0) + 1
-        teams = sorted(rating)
-        return pd.DataFrame(
-            {"TEAM_ID": teams, "rating": [rating[t] for t in teams], "games": [played[t] for t in teams]}
+        for batch in batches:
+            for team, r, n, h, a, s in zip(*(batch.column(c).to_pylist() for c in ("TEAM_ID", "rating", "games", "home", "away", "home_won"))):
+                if team is not None:
+                    rating[team], played[team] = r, n
+                    continue
+                rh, ra = rating.get(h, start), rating.get(a, start)
+                delta = k * (s - 1.0 / (1.0 + 10.0 ** ((ra - rh - home_edge) / 400.0)))
+                rating[h], rating[a] = rh + delta, ra - delta
+                played[h], played[a] = played.get(h, 0) + 1, played.get(a, 0) + 1
+        yield pa.RecordBatch.from_pydict(
+            {
+                "TEAM_ID": pa.array(list(rating), pa.int64()),
+                "rating": pa.array(list(rating.values()), pa.float64()),
+                "games": pa.array([played[t] for t in rating], pa.int64()),
+            }
         )
 
-    compact = games.select(
-        F.lit(0).alias("_league"),
-        "game_date",
-        "GAME_ID",
-        "home_team_id",
-        "away_team_id",
-        (F.col("winner_team_id") == F.col("home_team_id")).cast("double").alias("home_won"),
-    )
-    return compact.groupBy("_league").applyInPandas(
-        lambda pdf: replay(pdf.drop(columns=["_league"])), ELO_SCHEMA
+    compact = staged(
+        games.select(
+            F.col("game_date").cast("date").alias("day"), "game_date", "GAME_ID",
+            F.col("home_team_id").alias("home"), F.col("away_team_id").alias("away"),
+            (F.col("winner_team_id") == F.col("home_team_id")).cast("double").alias("home_won"),
+        ),
+        "games",
     )
+    so_far = F.sum("n").over(Window.orderBy("day"))
+    days = compact.groupBy("day").agg(F.count(F.lit(1)).alias("n")).select("day", F.floor((so_far - 1) / most_games).alias("step"))
+    steps = days.groupBy("step").agg(F.min("day").alias("first"), F.max("day").alias("last")).orderBy("step").collect()
+
+    ratings = games.sparkSession.createDataFrame([], ELO_SCHEMA)
+    for i, step in enumerate(steps):
+        # ratings carry no date, so they sort before the games
+        rows = compact.where(F.col("day").between(step["first"], step["last"])).unionByName(ratings, allowMissingColumns=True)
+        ratings = rows.repartition(1).sortWithinPartitions("game_date", "GAME_ID").mapInArrow(replay, ELO_SCHEMA)
+        if i + 1 < len(steps):
+            ratings = staged(ratings, "ratings")
+    return ratings

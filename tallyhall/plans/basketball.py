@@ -181,6 +181,36 @@ def team_season_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def records_with_and_without(players: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each team's wins and losses in the games that a player played for it, and in all its others.
+
+    One row per player, team, season and season type with a game played, that is, with
+    minutes. Games before the player came or after the player left count as missed.
+    ``pct_change`` is the share of wins with the player less that without.
+    """
+    span = ["TEAM_ID", "season", "season_type"]
+    finished = teams.where(F.col("WL").isin("W", "L")).select(*span, "GAME_ID", "WL")
+    played = players.where(F.col("MIN").isNotNull()).select("PLAYER_ID", *span, "GAME_ID")
+    present = played.join(finished, [*span, "GAME_ID"], "left").groupBy("PLAYER_ID", *span).agg(
+        F.count_if(F.col("WL") == "W").alias("wins_with"), F.count_if(F.col("WL") == "L").alias("losses_with")
+    )
+    both = present.join(team_records(teams).select(*span, "wins", "losses"), span, "left").select(
+        "PLAYER_ID", *span, "wins_with", "losses_with",
+        (F.coalesce("wins", F.lit(0)) - F.col("wins_with")).alias("wins_without"),
+        (F.coalesce("losses", F.lit(0)) - F.col("losses_with")).alias("losses_without"),
+    )
+
+    def share(kind: str) -> F.Column:
+        return F.try_divide(F.col(f"wins_{kind}"), F.col(f"wins_{kind}") + F.col(f"losses_{kind}"))
+
+    return both.withColumn("pct_change", share("with") - share("without"))
+
+
+def record_with_without_player(spark: SparkSession, root: str) -> DataFrame:
+    """How every team fared with and without each of its players."""
+    return records_with_and_without(player_games(spark, root), team_games(spark, root))
+
+
 def team_standings_rank(spark: SparkSession, root: str) -> DataFrame:
     rec = team_records(team_games(spark, root)).where(
         (F.col("season_type") == "regular_season") & ((F.col("wins") + F.col("losses")) > 0)

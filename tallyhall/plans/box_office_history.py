@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhall.functions.casts import parse_int_text
 from tallyhall.operators.latest import max_row
 from tallyhall.plans import box_office as bo
 from tallyhall.plans.box_office_stats import daily_revenue, ordered_sum
@@ -108,3 +109,34 @@ def release_run_milestones(spark: SparkSession, root: str) -> DataFrame:
     archive_end = bo.scan_snapshots(spark, root).agg(F.max("scraped_date").cast("date")).scalar()
     releases = TableFolder(spark, root).read("film_releases")
     return run_milestones(releases, daily_revenue(bo.clean_snapshots_bigint(spark, root)), archive_end)
+
+
+def picks_in_hindsight(draft: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each draft pick beside the title that a perfect draft would have taken with it.
+
+    ``rows`` are the report's rows before drafters are attached; a title's gross is that of
+    its latest row, of one date the largest. The perfect draft takes titles by gross, then
+    by name, one with every pick number. Picks without a whole number are left out. A movie
+    that was never scraped grossed 0; a pick beyond the last title has no perfect title.
+
+    Only as many titles as the highest pick number are ranked; they are found in each
+    partition before they meet.
+    """
+    number = F.when(F.col("overall_pick").rlike(r"^\s*[0-9]+\s*$"), parse_int_text("overall_pick")).alias("overall_pick")
+    picks = draft.select(number, "name", "movie").where("overall_pick is not null").distinct()
+    last = picks.agg(F.max("overall_pick")).first()[0] or 0
+    grosses = max_row(["title"], rows, ["loaded_date", "revenue"]).select("title", F.coalesce("best.revenue", F.lit(0)).cast("bigint").alias("gross"))
+    order = [F.col("gross").desc(), F.col("title")]
+    perfect = grosses.orderBy(*order).limit(last).select(
+        F.row_number().over(Window.orderBy(*order)).alias("overall_pick"), F.col("title").alias("perfect_title"), F.col("gross").alias("perfect_gross")
+    )
+    own = grosses.withColumnRenamed("title", "movie")
+    compared = picks.join(own, "movie", "left").join(perfect, "overall_pick", "left")
+    return compared.select(
+        "overall_pick", "name", "movie", F.coalesce("gross", F.lit(0)).cast("bigint").alias("gross"), "perfect_title", "perfect_gross"
+    ).withColumn("gain", F.col("gross") - F.col("perfect_gross"))
+
+
+def draft_hindsight(spark: SparkSession, root: str, year: str = bo.REPORT_YEAR) -> DataFrame:
+    """The league's steals and wasted picks of one release year."""
+    return picks_in_hindsight(TableFolder(spark, root).draft(), bo.apply_overrides(spark, root, year))

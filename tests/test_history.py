@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from tallyhall.plans import box_office_stats as stats
-from tallyhall.plans.box_office_history import chart_by_week, run_milestones, standings_by_day, standings_history
+from tallyhall.plans.box_office_history import chart_by_week, picks_in_hindsight, run_milestones, standings_by_day, standings_history
 from tallyhall.plans.lake_audits import fetch_changes, lake_disagreements, unanswered_requests
 from tallyhall.plans.models import projected_points
 from tallyhall.sources.tables import PAYLOAD_SCHEMA
@@ -136,3 +136,20 @@ def test_projection_beats_last_seasons_average(spark, sf01):
         plain = past.sort_values("season").groupby("PLAYER_ID")["ppg"].last().reindex(real.index).fillna(past["ppg"].mean())
         projected = projected_points(spark.createDataFrame(known)).toPandas().set_index("PLAYER_ID")["projected_ppg"]
         assert (projected - real).abs().mean() <= (plain - real).abs().mean()
+
+
+def test_picks_beside_a_perfect_draft(spark):
+    # Made-up league: B and C gross the same, D has no figure, E was never scraped.
+    first, second = day("2025-01-01"), day("2025-01-02")
+    rows = [("A", 50, first), ("A", 10, second), ("A", 20, second), ("A", 90, None), ("C", 30, first), ("B", 30, first), ("D", None, first)]
+    report = spark.createDataFrame(rows, "title string, revenue int, loaded_date timestamp_ntz")
+    board = [("01", "x", "A"), (" 2 ", "y", "E"), ("2", "y", "E"), ("2", "z", "B"), ("4", "x", "D"), ("7", "z", "C"), ("", "x", "C"), ("1.5", "x", "C"), ("third", "x", "C")]
+    draft = spark.createDataFrame(board, "overall_pick string, name string, movie string")
+    assert sorted(tuple(r) for r in picks_in_hindsight(draft, report).collect()) == [
+        (1, "x", "A", 20, "B", 30, -10),
+        (2, "y", "E", 0, "C", 30, -30),
+        (2, "z", "B", 30, "C", 30, 0),
+        (4, "x", "D", 0, "D", 0, 0),
+        (7, "z", "C", 30, None, None, None),
+    ]
+    assert picks_in_hindsight(draft.limit(0), report).count() == 0

@@ -30,6 +30,18 @@ def test_elo_replays_by_date_then_game_id(spark):
         assert math.isclose(r, rating[t], rel_tol=1e-12)
 
 
+def test_elo_in_steps_equals_one_replay(spark):
+    # A made-up league of five teams, several games a day.
+    rows = [
+        (f"G{i:03}", 2024, D(2024, 1, 1 + i // 4), 1 + i % 5, 1 + (i + 1 + i // 7 % 3) % 5, 100, 90, 1 + i % 5 if i % 3 else 1 + (i + 1 + i // 7 % 3) % 5)
+        for i in range(100)
+    ]
+    games = spark.createDataFrame(rows[::-1], GAMES)
+    whole, steps = (sorted(map(tuple, elo_ratings(games, most_games=n).collect())) for n in (1000, 30))
+    assert whole == steps and sum(g for _, _, g in whole) == 200
+    assert elo_ratings(games.limit(0)).collect() == []
+
+
 def test_margin_ratings_give_each_separate_group_mean_zero(spark):
     # Teams 1-2-3 play each other; teams 7 and 8 only play each other.
     rows = [
