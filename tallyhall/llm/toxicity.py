@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.llm.words import ALPHANUMERIC, Words, slices
@@ -106,8 +106,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 2000) ->
     their id. Their terms, not their texts, are collected. Ids with both labels count as toxic.
     """
     marked = labels.where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id")
-    sample = marked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= most_texts).select("id", "toxic")
+    # a limit after a sort is taken in every partition first, so no task sorts all ids of a label
+    clean, toxic = (marked.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(most_texts) for label in (0, 1))
+    sample = clean.unionByName(toxic)
     texts = docs.where("text is not null").join(F.broadcast(sample), "id").select("id", "toxic", "text")
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
