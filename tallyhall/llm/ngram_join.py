@@ -77,8 +77,9 @@ def similar_texts(
     Other columns are ignored.
 
     Documents with equal sets are reduced to one representative first. Representatives
-    that share a band are joined into candidate clusters without listing their pairs;
-    then each cluster's texts meet once, in blocks of bounded size, and all pairs are
+    that share a band are joined into candidate clusters without listing their pairs.
+    A cluster's texts then meet once, or, in a long chain of loosely similar texts, only
+    those that share a band do; either way in blocks of bounded size, where pairs are
     verified on the full sets. A pair just at the threshold is missed with probability
     ``1 - recall`` at most; every link that is reported is exact up to 64-bit hashes.
     """
@@ -92,16 +93,13 @@ def similar_texts(
     same = staged(ids.groupBy(*sets).agg(F.min("id").alias("same_as"), F.count("*").alias("copies")), "same")
     members = ids.join(same, sets).select("id", "same_as", "copies")
 
-    banded = (
-        sketches.join(same.select(F.col("same_as").alias("id"), *sets), ["id", *sets])
-        .select("id", F.posexplode("bands").alias("band", "value"))
-        .distinct()
-    )
+    first = sketches.join(same.select(F.col("same_as").alias("id"), "copies", *sets), ["id", *sets]).dropDuplicates(["id"])
+    banded = first.select("id", F.posexplode("bands").alias("band", "value"))
     hubs = banded.groupBy("band", "value").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     clusters = components(banded.join(hubs, ["band", "value"]).select("id", "hub"))
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
 
-    found = staged(_verified(texts, sketches, same, clusters, n, similarity), "links")
+    found = staged(_verified(texts, first.join(clusters.toDF("id", "cluster"), "id"), n, similarity), "links")
     links = found.groupBy("id").agg(F.sum("partners").alias("partners"))
     classes = components(found.select("id", "label"))
     return (
@@ -145,26 +143,13 @@ def _sketcher(n: int, bands: int, rows: int):
     return sketch
 
 
-def _verified(texts: DataFrame, sketches: DataFrame, same: DataFrame, clusters: DataFrame, n: int, similarity: float) -> DataFrame:
+def _verified(texts: DataFrame, candidates: DataFrame, n: int, similarity: float) -> DataFrame:
     """Links inside the clusters: per text and block ``(id, partners, label)``, the copies of the
     texts linked to it and the smallest id that links connect it to there."""
-    sized = (
-        clusters.toDF("id", "cluster")
-        .join(sketches.groupBy("id").agg(F.max("n_grams").alias("n_grams")), "id")
-        .join(same.select(F.col("same_as").alias("id"), "copies", *("set_a", "set_b")), "id")
-    )
-    blocks = sized.groupBy("cluster").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_grams") / BLOCK_NGRAMS)).alias("blocks")
-    )
-    placed = sized.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    meetings = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("block", other).alias("a"), F.greatest("block", other).alias("b")),
-    )
     rows = (
-        placed.select("id", "cluster", "copies", "block", F.explode(meetings).alias("at"))
+        _meetings(staged(candidates.select("id", "cluster", "copies", "n_grams", "bands"), "candidates"))
         .join(texts, "id")
-        .select("id", "cluster", "copies", "block", "at.a", "at.b", "text")
+        .select("id", "cluster", "band", "value", "copies", "earlier", "block", "at.a", "at.b", "text")
     )
 
     def verify(table: pa.Table) -> pa.Table:
@@ -174,6 +159,8 @@ def _verified(texts: DataFrame, sketches: DataFrame, same: DataFrame, clusters:
         block = table.column("block").to_numpy()
         if table.column("a")[0].as_py() != table.column("b")[0].as_py():
             linked &= block[:, None] != block[None, :]
+        for shared in _columns(table.column("earlier")):  # these pairs have met in an earlier band
+            linked &= shared[:, None] != shared[None, :]
         label = np.arange(len(ids))
         while True:
             least = np.minimum(label, np.where(linked, label[None, :], len(ids)).min(axis=1))
@@ -185,7 +172,53 @@ def _verified(texts: DataFrame, sketches: DataFrame, same: DataFrame, clusters:
         some = linked.any(axis=1)
         return pa.table({"id": ids[some], "partners": partners[some].astype(np.int64), "label": ids[label[some]]})
 
-    return rows.groupBy("cluster", "a", "b").applyInArrow(verify, "id long, partners long, label long")
+    return rows.groupBy("cluster", "band", "value", "a", "b").applyInArrow(verify, "id long, partners long, label long")
+
+
+def _meetings(candidates: DataFrame) -> DataFrame:
+    """Which texts are compared: a row for every text, group and pair of the group's blocks it is in.
+
+    A group is a cluster (``band`` is -1), or the texts of a cluster that share one band.
+    Clusters of several blocks are split into the latter where that leaves fewer pairs;
+    ``earlier`` then holds the text's hashes of all earlier bands, since a pair counts in
+    the first band that it shares. Bands with the same texts as an earlier one are left out.
+    """
+    size = (
+        F.count("*").alias("n"),
+        F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_grams") / BLOCK_NGRAMS)).alias("blocks"),
+    )
+    clusters = candidates.groupBy("cluster").agg(*size)
+    banded = candidates.join(clusters.where("blocks > 1").select("cluster"), "cluster").select(
+        "id", "cluster", "copies", "n_grams", "bands", F.posexplode("bands").alias("band", "value")
+    )
+    sharing = (
+        banded.groupBy("cluster", "band", "value")
+        .agg(*size, F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("texts"))
+        .where("n > 1")
+        .groupBy("cluster", "n", "least", "texts")
+        .agg(F.min(F.struct("band", "value", "blocks")).alias("first"))
+        .select("cluster", "n", "first.*")
+    )
+    pairs = sharing.groupBy("cluster").agg(F.sum(F.col("n") * F.col("n")).alias("pairs"))
+    split = clusters.join(pairs, "cluster").where("pairs < n * n").select("cluster")
+    whole = candidates.join(clusters.join(split, "cluster", "left_anti"), "cluster").select(
+        "id", "cluster", F.lit(-1).alias("band"), F.lit(0).cast("long").alias("value"), "copies", "blocks",
+        F.array().cast("array<long>").alias("earlier"),
+    )
+    parts = banded.join(sharing.join(split, "cluster", "left_semi"), ["cluster", "band", "value"]).select(
+        "id", "cluster", "band", "value", "copies", "blocks", F.slice("bands", F.lit(1), F.col("band")).alias("earlier")
+    )
+    at = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+        lambda other: F.struct(F.least("block", other).alias("a"), F.greatest("block", other).alias("b")),
+    )
+    return whole.unionByName(parts).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("at", F.explode(at))
+
+
+def _columns(lists: pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as a matrix with a row for each place in them."""
+    values = lists.combine_chunks().flatten().to_numpy()
+    return values.reshape(len(lists), -1).T
 
 
 def _one_text_each(table: pa.Table, n: int) -> pa.Table:
