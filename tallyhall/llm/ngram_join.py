@@ -17,6 +17,9 @@ from tallyhall.sources.scratch import staged
 #: Most rows and n-grams of one block of texts that a task compares with another block.
 BLOCK_TEXTS, BLOCK_NGRAMS = 1024, 500_000
 
+#: Pairs of texts that a task compares in the time that one more group costs it.
+PAIRS_PER_GROUP = 20_000
+
 
 def band_plan(similarity: float, recall: float, most_hashes: int = 150) -> tuple[int, int]:
     """Bands and hashes per band with which a pair of just ``similarity`` shares a band with probability ``recall``.
@@ -179,7 +182,7 @@ def _meetings(candidates: DataFrame) -> DataFrame:
     """Which texts are compared: a row for every text, group and pair of the group's blocks it is in.
 
     A group is a cluster (``band`` is -1), or the texts of a cluster that share one band.
-    Clusters of several blocks are split into the latter where that leaves fewer pairs;
+    Clusters of several blocks are split into the latter where that is less work;
     ``earlier`` then holds the text's hashes of all earlier bands, since a pair counts in
     the first band that it shares. Bands with the same texts as an earlier one are left out.
     """
@@ -199,7 +202,7 @@ def _meetings(candidates: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("band", "value", "blocks")).alias("first"))
         .select("cluster", "n", "first.*")
     )
-    pairs = sharing.groupBy("cluster").agg(F.sum(F.col("n") * F.col("n")).alias("pairs"))
+    pairs = sharing.groupBy("cluster").agg(F.sum(F.col("n") * F.col("n") + PAIRS_PER_GROUP).alias("pairs"))
     split = clusters.join(pairs, "cluster").where("pairs < n * n").select("cluster")
     whole = candidates.join(clusters.join(split, "cluster", "left_anti"), "cluster").select(
         "id", "cluster", F.lit(-1).alias("band"), F.lit(0).cast("long").alias("value"), "copies", "blocks",

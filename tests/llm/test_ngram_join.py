@@ -2,6 +2,7 @@
 
 import random
 
+from tallyhall.llm import ngram_join
 from tallyhall.llm.ngram_join import band_plan, similar_texts
 
 
@@ -50,12 +51,13 @@ def test_large_groups_are_compared_in_blocks(spark, made_up_words):
     assert {(x.class_id, x.n_links) for x in similar_texts(docs).collect()} == {(0, 1499)}
 
 
-def test_long_chain_is_compared_where_texts_share_a_band(spark, made_up_words):
+def test_long_chain_is_compared_where_texts_share_a_band(spark, made_up_words, monkeypatch):
     """Each text is similar to the next one only; all of them form one class."""
-    words = made_up_words(4, 4 * 2500 + 60)
-    docs = spark.createDataFrame([(i, " ".join(words[4 * i : 4 * i + 60])) for i in range(2500)], "doc_id long, text string")
+    monkeypatch.setattr(ngram_join, "PAIRS_PER_GROUP", 0)
+    words = made_up_words(4, 4 * 1200 + 60)
+    docs = spark.createDataFrame([(i, " ".join(words[4 * i : 4 * i + 60])) for i in range(1200)], "doc_id long, text string")
     got = {x.id: (x.class_id, x.n_links) for x in similar_texts(docs).collect()}
-    assert got == {i: (0, 1 if i in (0, 2499) else 2) for i in range(2500)}
+    assert got == {i: (0, 1 if i in (0, 1199) else 2) for i in range(1200)}
 
 
 def test_of_two_texts_under_one_id_one_counts_throughout(spark, made_up_words):
