@@ -195,8 +195,8 @@ def _meetings(candidates: DataFrame) -> DataFrame:
         "id", "cluster", "copies", "n_grams", "bands", F.posexplode("bands").alias("band", "value")
     )
     sharing = (
-        banded.groupBy("cluster", "band", "value")
-        .agg(*size, F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("texts"))
+        banded.groupBy("band", "value")  # texts that share a band are in one cluster
+        .agg(*size, F.min("cluster").alias("cluster"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("texts"))
         .where("n > 1")
         .groupBy("cluster", "n", "least", "texts")
         .agg(F.min(F.struct("band", "value", "blocks")).alias("first"))
@@ -208,7 +208,7 @@ def _meetings(candidates: DataFrame) -> DataFrame:
         "id", "cluster", F.lit(-1).alias("band"), F.lit(0).cast("long").alias("value"), "copies", "blocks",
         F.array().cast("array<long>").alias("earlier"),
     )
-    parts = banded.join(sharing.join(split, "cluster", "left_semi"), ["cluster", "band", "value"]).select(
+    parts = banded.join(sharing.join(split, "cluster", "left_semi").drop("cluster"), ["band", "value"]).select(
         "id", "cluster", "band", "value", "copies", "blocks", F.slice("bands", F.lit(1), F.col("band")).alias("earlier")
     )
     at = F.transform(
