@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions import money_outcome, parse_date_text, parse_float_text, parse_int_text
 from tallyhall.operators.near_text import nearest_texts
 from tallyhall.plans import box_office as bo
+from tallyhall.sources.scratch import staged
 from tallyhall.sources.tables import MONEY_COLUMNS, SNAPSHOT_SCHEMA, TableFolder
 
 RULE_TYPES = ["exclusion", "movie", "round"]
@@ -166,7 +167,8 @@ def suggest_titles(titles: DataFrame, lines: DataFrame, most_edits: int = 3) ->
     keeps a row with NULLs; blank ones are left out.
     """
     typed = titles.select("typed_title").distinct().withColumn("text", _plain("typed_title")).where("text != ''")
-    scraped = lines.select(F.col("release_group").alias("scraped_title")).distinct().withColumn("nearest", _plain("scraped_title")).where("nearest != ''")
+    titles = lines.select(F.col("release_group").alias("scraped_title")).distinct()
+    scraped = staged(titles.withColumn("nearest", _plain("scraped_title")).where("nearest != ''"), "scraped-titles")
     found = nearest_texts(typed.select("text").distinct(), scraped.select(F.col("nearest").alias("text")).distinct(), most_edits)
     matches = found.join(scraped, "nearest").select("text", "scraped_title", "distance")
     return typed.join(matches, "text", "left").select("typed_title", "scraped_title", "distance")

@@ -35,6 +35,14 @@ def test_equals_a_comparison_of_all_pairs(spark):
         assert len(rows) == len(set(rows)) and set(rows) == want
 
 
+def test_pieces_of_texts_are_never_broadcast(spark):
+    texts = spark.createDataFrame([("silent harbor",), ("",)], "text string")
+    found = nearest_texts(texts, texts, 0)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(map(tuple, found.collect())) == [("", "", 0), ("silent harbor", "silent harbor", 0)]
+
+
 def test_suggestions(spark):
     typed = spark.createDataFrame([("sientt harbor",), ("Nothing like it",), (" ",), ("",), ("ÉTÉ ",), ("ÉTÉ ",)], "typed_title string")
     lines = spark.createDataFrame([("Silent Harbor",), ("Silent Harbor ",), ("Silent Harbor",), (None,), (" ",), ("été",)], "release_group string")
