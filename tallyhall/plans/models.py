@@ -19,6 +19,7 @@ from tallyhall.operators.ratings import elo_ratings, margin_ratings
 from tallyhall.plans import basketball as nba
 from tallyhall.plans import box_office as bo
 from tallyhall.plans.box_office_stats import daily_revenue
+from tallyhall.sources.scratch import staged
 
 # ---------------------------------------------------------------- team ratings
 
@@ -70,7 +71,9 @@ def season_form(games: DataFrame) -> DataFrame:
     w = Window.partitionBy("team", "season").orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
     return sides.select(
         "GAME_ID",
+        "season",
         "home",
+        F.col("won").alias("won_game"),
         F.count("won").over(w).cast("double").alias("games"),
         F.coalesce(F.avg("won").over(w), F.lit(0.5)).alias("win_pct"),
         F.coalesce(F.avg("margin").over(w), F.lit(0.0)).alias("avg_margin"),
@@ -79,13 +82,14 @@ def season_form(games: DataFrame) -> DataFrame:
 
 def home_win_features(games: DataFrame) -> DataFrame:
     """One row per finished game: both sides' season-to-date form, and whether the home side won."""
-    form = season_form(games)
-    home = form.where("home").select("GAME_ID", *[F.col(c).alias(f"home_{c}") for c in FORM_FEATURES])
-    away = form.where(~F.col("home")).select("GAME_ID", *[F.col(c).alias(f"away_{c}") for c in FORM_FEATURES])
-    label = games.select(
-        "GAME_ID", "season", (F.col("winner_team_id") == F.col("home_team_id")).cast("double").alias("label")
+    form = season_form(games.where(F.col("GAME_ID").isNotNull()))
+    # Both sides meet in an aggregate: a join would send one of them to the driver.
+    feats = form.groupBy("GAME_ID").agg(
+        F.max("season").alias("season"),
+        F.max(F.when(F.col("home"), F.col("won_game"))).alias("label"),
+        *[F.max(F.when(F.col("home"), F.col(c))).alias(f"home_{c}") for c in FORM_FEATURES],
+        *[F.max(F.when(~F.col("home"), F.col(c))).alias(f"away_{c}") for c in FORM_FEATURES],
     )
-    feats = label.join(home, "GAME_ID").join(away, "GAME_ID")
     return feats.withColumn("diff_win_pct", F.col("home_win_pct") - F.col("away_win_pct")).withColumn(
         "diff_margin", F.col("home_avg_margin") - F.col("away_avg_margin")
     )
@@ -107,7 +111,7 @@ def home_win_model(
     Where all training games ended the same way, or there is none, every game gets the
     smoothed rate of home wins, ``(wins + 1) / (games + 2)``.
     """
-    feats = home_win_features(finished_games(spark, root))
+    feats = staged(home_win_features(finished_games(spark, root)), "game-features")
     train = feats.where(F.col("season") <= last_training_season)
     test = feats.where(F.col("season").between(first, last))
     games, wins = train.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()

@@ -99,6 +99,11 @@ def test_home_win_model_beats_the_constant_rate(spark, sf01):
     assert joined.where("home_win_prob < 0 or home_win_prob > 1").count() == 0
 
 
+def test_game_features_are_not_broadcast(spark, sf001):
+    features = models.home_win_features(models.finished_games(spark, sf001))
+    assert "Broadcast" not in features._jdf.queryExecution().executedPlan().toString()
+
+
 def test_style_clusters_separate_better_than_one_group(spark, sf001):
     out = models.player_archetype_clusters(spark, sf001, k=4)
     rows = out.toPandas()
