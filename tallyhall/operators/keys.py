@@ -25,5 +25,11 @@ def dedupe(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def repeated(df: DataFrame, keys: Sequence[str], count_name: str = "copies") -> DataFrame:
-    """Key combinations that occur at least twice, with their number of rows (NULL equals NULL)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) >= 2)
+    """Key combinations that occur at least twice, with their number of rows (NULL equals NULL).
+
+    Most combinations occur once, so a task that reads a large file would hold nearly all of
+    its rows to count them. They are dealt out in small portions first. Those go by a hash,
+    not by the keys themselves, which lets Spark split a portion full of copies.
+    """
+    dealt = df.select(*keys, F.xxhash64(*keys).alias("_dealt")).hint("rebalance", "_dealt")
+    return dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) >= 2)

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from tallyhall.operators.keys import repeated
 from tallyhall.plans import box_office as bo
 from tallyhall.plans.lake_audits import payload_value_types
 from tallyhall.plans.title_sketches import SUMMARIES, add_summaries, titles_in_last_days
@@ -57,3 +58,11 @@ def test_titles_over_days_from_daily_summaries(spark, tmp_path):
     found = {r["day"].isoformat(): r["approx_titles"] for r in titles_in_last_days(spark.read.schema(SUMMARIES).parquet(path)).collect()}
     exact = {"2025-01-01": 3000, "2025-01-20": 3500, "2025-01-28": 3500, "2025-01-29": 600, "2025-04-01": 1}
     assert found.keys() == exact.keys() and all(abs(found[d] - n) <= 0.05 * n for d, n in exact.items())
+
+
+def test_copies_are_not_counted_while_a_file_is_read(spark):
+    rows = [("a", None), ("a", None), ("a", "x"), (None, None), (None, None), (None, None), ("b", "x")]
+    found = repeated(spark.createDataFrame(rows, "k string, v string"), ["k", "v"])
+    lowest = [x for x in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate" in x or "Exchange" in x][-1]
+    assert "REBALANCE" in lowest
+    assert sorted(map(tuple, found.collect()), key=str) == [("a", None, 2), (None, None, 3)]
