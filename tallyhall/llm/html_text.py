@@ -6,6 +6,7 @@ import html
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -24,6 +25,9 @@ BLOCKS = (
     | {"thead", "title", "tr", "ul"}
 )
 
+#: Elements that are much the same on all pages of a site; adverts and notices change.
+FRAME = {"nav", "menu", "header", "footer"}
+
 #: Blocks that nest and must be closed; the others are closed by the next block.
 NESTED = MAIN | ASIDE | {"div", "section", "ul", "ol", "dl", "table", "figure", "fieldset", "details", "blockquote", "p", "li"}
 
@@ -60,16 +64,22 @@ def page_lines(page: str) -> tuple[list[str], bool]:
     else all. Blocks that are menus, headers, footers, sidebars, notices, adverts, forms or
     comments, by element or by class, id or role, are left out in either case.
     """
+    lines, _, has_main = page_parts(page)
+    return lines, has_main
+
+
+def page_parts(page: str) -> tuple[list[str], list[str], bool]:
+    """What ``page_lines`` returns, with the lines of the menus, headers and footers in between."""
     page = _HIDDEN.sub(" ", page)
-    inside: list[tuple[str, bool, bool]] = []  # open blocks: name, whether in the main text, whether aside
-    lines: list[tuple[str, bool]] = []
+    inside: list[tuple[str, bool, str]] = []  # open blocks: name, whether in the main text, the block that puts them aside
+    lines: list[tuple[str, bool, str]] = []
     parts: list[str] = []
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and not (inside and inside[-1][2]):
-            lines.append((text, bool(inside) and inside[-1][1]))
+        if text:
+            lines.append((text, *inside[-1][1:]) if inside else (text, False, ""))
 
     at, has_main = 0, False
     for tag in _TAG.finditer(page):
@@ -89,20 +99,28 @@ def page_lines(page: str) -> tuple[list[str], bool]:
         elif name in NESTED:
             while inside and name in ("p", "li") and inside[-1][0] in ("p", name):
                 inside.pop()
-            _, main, aside = inside[-1] if inside else ("", False, False)
+            _, main, aside = inside[-1] if inside else ("", False, "")
             names = " ".join("".join(x) for x in _NAMES.findall(tag[3])) if tag[3] else ""
-            aside = aside or name in ASIDE or (name not in MAIN and bool(ASIDE_NAMES.search(names)))
+            if not aside and (name in ASIDE or (name not in MAIN and ASIDE_NAMES.search(names))):
+                aside = name
             main = main or (name in MAIN and not aside)
             has_main = has_main or main
             if not tag[3].endswith("/"):
                 inside.append((name, main, aside))
     parts.append(page[at:])
     end_line()
-    return [text for text, main in lines if main or not has_main], has_main
+    taken = [text for text, main, aside in lines if not aside and (main or not has_main)]
+    return taken, [text for text, _, aside in lines if aside in FRAME], has_main
 
 
 def without_shared_lines(lines: list[str], others: list[str]) -> list[str]:
     """``lines`` less a longest common subsequence with ``others``."""
+    shared = shared_places(lines, others)
+    return [x for i, x in enumerate(lines) if i not in shared]
+
+
+def shared_places(lines: list[str], others: list[str]) -> set[int]:
+    """The places in ``lines`` of a longest common subsequence with ``others``."""
     places: dict[str, list[int]] = {}
     for k in range(len(others) - 1, -1, -1):
         places.setdefault(others[k], []).append(k)
@@ -121,54 +139,85 @@ def without_shared_lines(lines: list[str], others: list[str]) -> list[str]:
     while node:
         shared.add(node[0])
         node = node[1]
-    return [x for i, x in enumerate(lines) if i not in shared]
+    return shared
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page, as ``(id, url, text)`` per row; ``''`` if there is none.
 
     White space inside a block becomes one space and blocks are joined by line feeds.
-    Where markup names the main text, that decides. Other pages are laid in the order of
-    host and address and compared with the nearest page of the same host that is another
-    page: not the same address by another scheme or with other tracking parameters, not
-    the same text, and not a near copy, which shares half of its running text or holds all
-    of it. Lines that both have, in the same order, belong to the site and are deleted. A
-    page without such a neighbour keeps all its lines. So do the pages of a site whose
+    Pages are laid in the order of host and address and each is compared with the nearest
+    page of the same host that is another page: not the same address by another scheme or
+    with other tracking parameters, not the same text, and not a near copy, which shares
+    half of its running text or holds all of it. Lines that both have, in the same order,
+    are taken for the site's and deleted. Where markup names the main text, articles may
+    share a licence or a quotation, so there a common line only goes if both pages also have
+    it in a menu, header or footer.
+
+    A page without such a neighbour keeps all its lines. So do the pages of a site whose
     notices are longer than what differs, if it has no other kind of page: nothing tells
     them from near copies. Partitions pass the pages at their edges on to each other, so
     that it does not matter where the order is cut. NULL and empty pages have no text;
     other columns are ignored.
+
+    Only digests of the lines are sorted and compared. The texts are cut out in a second pass
+    over the pages, which leaves out what the comparison found.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    kind = dict(rows.dtypes)["id"]
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "html"):
-            found = [page_lines(x) for x in piece.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("id"), piece.column("url"), pa.array(["\n".join(x) for x, _ in found], pa.string()), pa.array([y for _, y in found])],
-                ["id", "url", "text", "marked"],
-            )
+    rows = rows.withColumn("page", F.xxhash64("html"))
+    key = f"id {dict(rows.dtypes)['id']}, url string, page long"
 
-    found = staged(rows.mapInArrow(extract, f"id {kind}, url string, text string, marked boolean"), "pages")
+    found = staged(rows.mapInArrow(_digests, f"{key}, text string, frame string, marked boolean").where("text != ''"), "page-lines")
     parts = r"^(?:[a-zA-Z][\w+.-]*:)?(?://)?([^/?#]*)([^#]*)"
     url = F.coalesce("url", F.lit(""))
     host = F.lower(F.regexp_extract(url, parts, 1))
     path = F.regexp_replace(F.regexp_extract(url, parts, 2), TRACKING, "")
-    unmarked = found.where("not marked and text != ''").select(
-        "id", "url", "text", host.alias("host"), F.regexp_replace(F.concat(host, path), "[/?&;]+$", "").alias("address"),
-        F.lit(0).alias("nearness"), F.col("text").alias("rest"), F.lit(0).alias("part"), F.lit(0).alias("side"),
+    lined = found.select(
+        "*", host.alias("host"), F.regexp_replace(F.concat(host, path), "[/?&;]+$", "").alias("address"),
+        F.lit(0).alias("nearness"), F.lit(None).cast("array<boolean>").alias("gone"), F.lit(0).alias("part"), F.lit(0).alias("side"),
     )
-    schema, order = unmarked.schema, ["host", "address", "id"]
-    dealt = staged(unmarked.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_with_edges, schema), "ordered-pages")
+    schema, order = lined.schema, ["host", "address", "id"]
+    dealt = staged(lined.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_with_edges, schema), "ordered-pages")
     order = ["part", "side", *order]
     back = [F.desc(c) for c in order]
     before = dealt.where("side < 0").repartition(1).sortWithinPartitions(*order).mapInArrow(_carry, schema)
     after = dealt.where("side > 0").repartition(1).sortWithinPartitions(*back).mapInArrow(_carry, schema)
     ordered = dealt.where("side = 0").unionByName(before).unionByName(after).repartitionByRange("part")
     forward = ordered.sortWithinPartitions(*order).mapInArrow(_compare, schema)
-    both = forward.sortWithinPartitions(*back).mapInArrow(_compare, schema).where("side = 0")
-    return found.where("marked or text = ''").drop("marked").unionByName(both.select("id", "url", F.col("rest").alias("text")))
+    both = forward.sortWithinPartitions(*back).mapInArrow(_compare, schema).where("side = 0 and exists(gone, x -> x)")
+    # copies of a row have the same neighbour; few pages may lose a line, and then Spark broadcasts the list
+    shared = staged(both.select("id", "url", "page", "gone").dropDuplicates(["id", "url", "page"]), "shared-lines")
+
+    texts = rows.mapInArrow(_texts, f"{key}, text string").alias("t")
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("id", "url", "page")]
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, k: ~F.get("gone", k)), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept)
+    return texts.join(shared.alias("s"), same, "left").select("t.id", "t.url", text.alias("text"))
+
+
+def _digest(line: str) -> str:
+    """A short stand-in for a line, which begins with its length."""
+    return f"{len(line)}:{blake2b(line.encode(), digest_size=8).hexdigest()}"
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each page as digests, and those of them that its menus, headers or footers repeat."""
+    for piece in slices(batches, "html"):
+        texts, frames, marked = [], [], []
+        for page in piece.column("html").to_pylist():
+            lines, frame, has_main = page_parts(page)
+            texts.append("\n".join(map(_digest, lines)))
+            frames.append("\n".join(map(_digest, sorted(set(lines) & set(frame)))))
+            marked.append(has_main)
+        columns = [*(piece.column(c) for c in ("id", "url", "page")), pa.array(texts, pa.string()), pa.array(frames, pa.string()), pa.array(marked)]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "url", "page", "text", "frame", "marked"])
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in slices(batches, "html"):
+        texts = ["\n".join(page_lines(x)[0]) for x in piece.column("html").to_pylist()]
+        columns = [*(piece.column(c) for c in ("id", "url", "page")), pa.array(texts, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "url", "page", "text"])
 
 
 def _common(a: str, b: str) -> int:
@@ -179,15 +228,19 @@ def _copies(a: dict, b: dict, parts: bool = False) -> bool:
     """Whether two pages are the same page or share half of their running text; with ``parts``, also whether one holds the other's."""
     if a["text"] == b["text"] or a["address"] == b["address"] != "":
         return True
-    shared = sum(map(len, a["running"] & b["running"]))
+    shared = sum(map(_length, a["running"] & b["running"]))
     short, long = sorted((a["length"], b["length"]))
     return shared >= COPIED and (2 * shared >= long or (parts and 10 * shared >= 9 * short))
 
 
+def _length(digest: str) -> int:
+    return int(digest.partition(":")[0])
+
+
 def _seen(page: dict) -> dict:
     """What later pages are compared with."""
-    running = frozenset(x for x in page["text"].split("\n") if len(x) >= RUNNING)
-    return {k: page[k] for k in ("host", "address", "text")} | {"running": running, "length": sum(map(len, running))}
+    running = frozenset(x for x in page["text"].split("\n") if _length(x) >= RUNNING)
+    return {k: page[k] for k in ("host", "address", "text", "frame")} | {"running": running, "length": sum(map(_length, running))}
 
 
 def _keep(kept: list[dict], seen: dict) -> list[dict]:
@@ -198,7 +251,7 @@ def _keep(kept: list[dict], seen: dict) -> list[dict]:
 def _edge(kept: Iterable[dict], part: int, side: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Pages to compare with in ``part``, one a batch: before its own pages if ``side`` is -1, behind them if it is 1."""
     for x in kept:
-        row = {"host": x["host"], "address": x["address"], "text": x["text"], "nearness": 0, "part": part, "side": side}
+        row = {k: x[k] for k in ("host", "address", "text", "frame")} | {"nearness": 0, "part": part, "side": side}
         yield pa.RecordBatch.from_pylist([row], schema=schema)
 
 
@@ -237,8 +290,8 @@ def _carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each page with the nearest other page before it, if that is nearer than the one it was compared with.
 
-    ``rest`` is what the comparison leaves of the text, ``nearness`` how much of their
-    addresses the two pages share. Of pages that copy each other only the last is kept, so
+    ``gone`` tells for each line whether the comparison deletes it, ``nearness`` how much of
+    their addresses the two pages share. Of pages that copy each other only the last is kept, so
     the next other page is found behind any number of copies.
     """
     kept: list[dict] = []  # the last first
@@ -252,6 +305,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             other = next((x for x in kept if x["host"] == seen["host"] and not _copies(x, seen, parts=True)), None)
             if other and page["side"] == 0 and (nearness := 1 + _common(other["address"], page["address"])) > page["nearness"]:
                 page["nearness"] = nearness
-                page["rest"] = "\n".join(without_shared_lines(page["text"].split("\n"), other["text"].split("\n")))
+                lines = page["text"].split("\n")
+                shared = shared_places(lines, other["text"].split("\n"))
+                if page["marked"]:
+                    frame = {*page["frame"].split("\n")} & {*other["frame"].split("\n")}
+                    shared = {k for k in shared if lines[k] in frame}
+                page["gone"] = [k in shared for k in range(len(lines))]
             kept = _keep(kept, seen)
         yield pa.RecordBatch.from_pylist(pages, schema=piece.schema)

@@ -74,3 +74,16 @@ def test_neighbours_are_found_across_partitions(spark):
     assert (got[0], got[13], got[20], got[21]) == ("first", "last", "text 0", "text 1")
     for k in range(12):
         assert got[k + 1].startswith("Paragraph 0") and got[k + 1].endswith(f"copy {k}") and got[k + 1].count("\n") == 5
+
+
+def test_pages_with_an_article_lose_the_menu_that_it_repeats(spark):
+    licence = "All texts may be copied."
+    body = "<nav>Home</nav><article><div>Home</div><p>{}</p><p>" + licence + "</p><p>Home</p></article><footer>{}</footer>"
+    rows = [(k, f"http://a.example/{k}", body.format(f"text {k}", f"page {k}")) for k in range(3)] * 2
+    rows += [(10, "http://b.example/", body.format("alone", "")), (11, "http://c.example/1", body.format("one", licence)), (None, "http://c.example/2", body.format("two", ""))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = sorted((x.id or 0, x.text) for x in main_text(pages).collect())
+    assert got == sorted(
+        [(k, f"text {k}\n{licence}") for k in range(3)] * 2
+        + [(10, f"Home\nalone\n{licence}\nHome"), (11, f"one\n{licence}"), (0, f"two\n{licence}")]
+    )
