@@ -63,12 +63,13 @@ def land_batch(
     """Land one micro-batch: every slice whose newest usable fetch in the batch beats the landed one.
 
     The landed table is versioned by batch id and each batch starts from the newest
-    version before its own, so a replayed batch redoes exactly the same writes.
+    version before its own, so a replayed batch redoes exactly the same writes. The payloads
+    are read from their files again for each endpoint: kept in memory they take about ten
+    times as much, and a task would read all that of the files it was given.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
+    catalog = lake.fetch_catalog(batch).persist()
     try:
-        catalog = lake.fetch_catalog(batch).persist()
         if paths.quarantine:
             lake.quarantine_fetches(catalog, f"{paths.quarantine.rstrip('/')}/batch={batch_id:012d}")
         previous = latest_version(spark, landed_root, before=batch_id, schema=LANDED_SCHEMA)
@@ -106,9 +107,8 @@ def land_batch(
             merged = merged.join(part.select("slice_key"), "slice_key", "left_anti").unionByName(part)
         write_version(merged.select(*[c.split()[0] for c in LANDED_SCHEMA.split(", ")]), landed_root, batch_id)
         newer.unpersist()
-        catalog.unpersist()
     finally:
-        batch.unpersist()
+        catalog.unpersist()
 
 
 def run_payload_ingest(

@@ -77,3 +77,13 @@ def test_ingest_resumes_from_its_checkpoint(spark, tmp_path):
     second = fetches.run_payload_ingest(spark, *args)
     assert bag(second) == [("teamgamelogs", "teamgamelogs/season=2024/season_type=regular_season", 3, 3)]
     assert sorted(r["PTS"] for r in spark.read.parquet(paths.table(lake.TEAM_GAME_LOGS)).collect()) == [99, 99, 99]
+
+
+def test_payloads_of_a_batch_are_not_kept_in_memory(spark, tmp_path, monkeypatch):
+    kept, decode = [], lake.decoded_fetches
+    monkeypatch.setattr(lake, "decoded_fetches", lambda batch, *rest: kept.append(batch.is_cached) or decode(batch, *rest))
+    payload = _payload([[1, "g1", "2025-01-01T00:00:00", "A vs. B", "W", 80]])
+    row = (1, "teamgamelogs", 2024, "playoffs", dt.datetime(2025, 1, 1), 200, payload)
+    paths = lake.LakePaths(str(tmp_path / "lake"), str(tmp_path / "q"))
+    fetches.land_batch(spark.createDataFrame([row], PAYLOAD_SCHEMA), 0, paths, str(tmp_path / "landed"), 2024, 2024)
+    assert kept == [False]
