@@ -16,12 +16,14 @@ def plain_decimal(c: Column) -> Column:
     """A float as the shortest decimal that reads back as the same value, never with an exponent.
 
     Whole numbers keep one decimal place. Values beyond 38 digits keep Spark's spelling.
+    Only texts with an exponent go through a decimal, which is costly: the test for one is a
+    condition of its own, since Spark may compute both sides of an "and".
     """
     text = c.cast("string")
     digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
     plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
     exact = plain.try_cast(T.DoubleType()) == text.try_cast(T.DoubleType())
-    return F.when(text.contains("E") & F.coalesce(exact, F.lit(False)), plain).otherwise(text)
+    return F.when(~text.contains("E"), text).otherwise(F.when(exact, plain).otherwise(text))
 
 
 def render_text(df: DataFrame, date_format: str = "yyyy-MM-dd") -> DataFrame:

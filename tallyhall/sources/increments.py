@@ -33,6 +33,15 @@ def archive_files(spark: SparkSession, archive: str, year: str) -> DataFrame:
     )
 
 
+def dealt_evenly(lines: DataFrame) -> DataFrame:
+    """The lines in portions of like size.
+
+    Spark packs chart files into tasks by their number rather than their lines, and stored
+    lines by 128 MB, which is millions of them: a few tasks would do most of the work.
+    """
+    return lines.hint("rebalance", "release_group", "worldwide_gross", "source_file")
+
+
 def lines_kept_current(spark: SparkSession, archive: str, state: str, year: str) -> tuple[DataFrame, int]:
     """One release year's lines as the archive holds them now, and how many files had to be read.
 
@@ -52,7 +61,7 @@ def lines_kept_current(spark: SparkSession, archive: str, state: str, year: str)
     fresh = found.join(known, same, "left_anti")
     paths = [r["path"] for r in fresh.select("path").collect()]
     if paths:
-        scan_snapshot_archive(spark, archive, partitioned=True, files=paths).write.parquet(f"{lines}/run={run}")
+        dealt_evenly(scan_snapshot_archive(spark, archive, partitioned=True, files=paths)).write.parquet(f"{lines}/run={run}")
     listed = known.join(found, same, "left_semi").unionByName(fresh.select(*same, F.lit(run).alias("run")))
     write_version(listed, files, max(versions(spark, files), default=-1) + 1)
     found.unpersist()
@@ -61,4 +70,5 @@ def lines_kept_current(spark: SparkSession, archive: str, state: str, year: str)
         return spark.createDataFrame([], LINES).drop("run"), 0
     stored = spark.read.schema(LINES).option("basePath", lines).parquet(lines)
     current = latest_version(spark, files, schema=FILES).select("source_file", "run")
-    return stored.join(current, ["source_file", "run"], "left_semi").select(LINES.fieldNames()[:-1]), len(paths)
+    kept = stored.join(current, ["source_file", "run"], "left_semi").select(LINES.fieldNames()[:-1])
+    return dealt_evenly(kept), len(paths)

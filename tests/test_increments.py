@@ -1,6 +1,7 @@
 """A growing archive, made up for the tests, read file by file."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhall.sources import increments
 from tallyhall.sources.snapshots import scan_snapshot_archive
@@ -37,3 +38,18 @@ def test_each_file_is_read_once(spark, tmp_path, monkeypatch):
     whole = scan_snapshot_archive(spark, archive, year="2025")
     current, read = increments.lines_kept_current(spark, archive, state, "2025")
     assert read == 0 and current.columns == whole.columns and current.exceptAll(whole).isEmpty() and whole.exceptAll(current).isEmpty()
+
+
+def test_lines_are_dealt_out_evenly(spark, tmp_path):
+    archive, state = str(tmp_path / "archive"), str(tmp_path / "state")
+    put(spark, archive, "2025-01-01", *[f"Title {i}" for i in range(800)])
+    put(spark, archive, "2025-01-02", "Title 1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lines, _ = increments.lines_kept_current(spark, archive, state, "2025")
+        stored = spark.read.parquet(f"{state}/lines").groupBy(F.input_file_name()).count()
+        for portions in (stored, lines.groupBy(F.spark_partition_id()).count()):
+            sizes = [r["count"] for r in portions.collect()]
+            assert sum(sizes) == 801 and max(sizes) < 400
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
