@@ -48,20 +48,30 @@ def latest_gross_state(lines: DataFrame) -> DataFrame:
 
 
 def run_latest_gross(
-    spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_batch: int = 1000, least_partitions: int = 1
 ) -> DataFrame:
     """Process every file now in ``folder``, resuming from ``checkpoint``, and return the newest result.
 
     A later call with the same checkpoint processes only files added since, on top of
     the stored state.
+
+    The state has as many partitions as the session's shuffles, but ``least_partitions`` at
+    least: large micro-batches need more, since each task reads its share of the whole batch.
+    A checkpoint keeps the number that it began with.
     """
     state = latest_gross_state(lines_stream(spark, folder, files_per_batch))
-    query = (
-        state.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(VersionWriter(output))
-        .trigger(availableNow=True)
-        .start()
-    )
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    # A query copies the session's settings when it starts.
+    spark.conf.set("spark.sql.shuffle.partitions", max(int(usual), least_partitions))
+    try:
+        query = (
+            state.writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(VersionWriter(output))
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
     query.awaitTermination()
     return latest_version(spark, output)
